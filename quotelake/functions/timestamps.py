@@ -16,26 +16,20 @@ CAPTURE_TIME_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.
 TRADING_DAY_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
-def _strict_ntz(text: Column) -> Column:
-    # Spark's cast also accepts out-of-range clock fields such as hour 24 as null and
-    # calendar-invalid days (2019-02-30) as null under try_cast.
-    return F.when(text != F.lit(""), text.try_cast("timestamp_ntz"))
-
-
 def capture_time(file_name: Column | str) -> Column:
     """Wall-clock capture time from the first ``YYYY-MM-DD HH:MM:SS.f`` in a file name.
 
     The fraction is required and read as sub-seconds (``.5`` is 500 ms). No match, or a match
     that is not a valid date and time, gives null.
     """
-    found = F.regexp_extract(as_column(file_name), CAPTURE_TIME_PATTERN, 0)
-    return _strict_ntz(found)
+    # No match extracts '' and an invalid date or clock time does not parse: both give null.
+    return F.regexp_extract(as_column(file_name), CAPTURE_TIME_PATTERN, 0).try_cast("timestamp_ntz")
 
 
 def trading_day(file_name: Column | str) -> Column:
     """Midnight of the first ``YYYY-MM-DD`` in a file name, or null if absent or invalid."""
     found = F.regexp_extract(as_column(file_name), TRADING_DAY_PATTERN, 0)
-    return F.when(found != F.lit(""), found.try_cast("date")).cast("timestamp_ntz")
+    return found.try_cast("date").cast("timestamp_ntz")
 
 
 def midnight(day) -> Column:

@@ -212,6 +212,10 @@ def backfill_isin(df: DataFrame, clean_listings: DataFrame) -> DataFrame:
     return joined.select(*cols)
 
 
-def stock_ticks(matched: DataFrame) -> DataFrame:
-    """``date, cid, value, volume`` from name-matched snapshot rows; value parsed from text."""
-    return matched.select("date", "cid", clean_number("last").alias("value"), "volume")
+def snapshot_prices(clean_snapshots: DataFrame) -> DataFrame:
+    """``date, name, value, volume`` of cleaned snapshot rows, the price read from text.
+
+    The price is parsed before any join, so a name shared by several companies does not parse
+    the same text once per company.
+    """
+    return clean_snapshots.select("date", "name", clean_number("last").alias("value"), "volume")

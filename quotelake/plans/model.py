@@ -13,7 +13,7 @@ from quotelake.operators.matching import (
     dense_company_ids,
     listings_to_companies,
     match_companies,
-    stock_ticks,
+    snapshot_prices,
     ticks_to_companies,
 )
 
@@ -49,7 +49,8 @@ def build_stocks(clean_snaps: DataFrame, companies: DataFrame, audit: Audit | No
     Shared names fan out to every id; unmatched rows are dropped and, with an ``audit``,
     counted as ``unmatched``. Prices are read from text; null prices are kept.
     """
-    return stock_ticks(ticks_to_companies(clean_snaps, companies, audit))
+    matched = ticks_to_companies(snapshot_prices(clean_snaps), companies, audit)
+    return matched.select("date", "cid", "value", "volume")
 
 
 DAYSTOCK_COLUMNS = ["date", "cid", "open", "close", "high", "low", "volume", "mean", "std"]
@@ -59,23 +60,22 @@ def build_daystocks(clean_lists: DataFrame, companies: DataFrame) -> DataFrame:
     """Daily bars keyed by company id via ISIN (-1 when unmatched), numbers parsed.
 
     ``open``, ``close`` and ``volume`` are read from text; ``mean`` and ``std`` are the
-    midpoint and range of high and low. Bars missing volume, open or close are dropped.
+    midpoint and range of high and low. Bars missing volume, open or close are dropped. Numbers
+    are parsed and incomplete bars dropped before the join, which only fans rows out.
     """
-    bars = listings_to_companies(clean_lists, companies).select(
+    bars = clean_lists.select(
         "date",
-        "cid",
+        "isin",
         clean_number("open").alias("open"),
         clean_number("close").alias("close"),
         F.col("high").cast("double").alias("high"),
         F.col("low").cast("double").alias("low"),
         clean_number("volume").alias("volume"),
-    )
-    bars = bars.withColumns(
+    ).where(F.col("volume").isNotNull() & F.col("open").isNotNull() & F.col("close").isNotNull())
+    keyed = listings_to_companies(bars, companies)
+    return keyed.withColumns(
         {
             "mean": (F.col("high") + F.col("low")) / F.lit(2.0),
             "std": F.col("high") - F.col("low"),
         }
-    )
-    return bars.where(F.col("volume").isNotNull() & F.col("open").isNotNull() & F.col("close").isNotNull()).select(
-        *DAYSTOCK_COLUMNS
-    )
+    ).select(*DAYSTOCK_COLUMNS)

@@ -74,20 +74,17 @@ def with_month(df: DataFrame, date_col: str = "date") -> DataFrame:
     return df.withColumn("month", F.date_format(F.col(date_col), "yyyy-MM"))
 
 
-def partitioned_write(df: DataFrame, path: str, mode: str = "overwrite", partitions: int | None = None) -> None:
+def partitioned_write(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a fact table partitioned by month, files sorted by company then date.
 
-    Rows are range-partitioned on (month, cid, date) first: each task then writes a few month
-    folders, a hot company is cut across tasks by date, and every file holds sorted runs of
-    (cid, date) so min/max statistics skip row groups on company and date filters.
+    Rows are rebalanced on ``month``: a hash exchange whose partitions adaptive execution
+    coalesces when small and splits when skewed, so a month (or a company) holding a large
+    share of the rows is written by several tasks. Within each task rows are sorted by
+    (month, cid, date), so every file holds sorted runs and Parquet min/max statistics skip row
+    groups on company and date filters. Unlike a range repartition this needs no sampling pass
+    over the input.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid = (
-        with_month(df)
-        .repartitionByRange(n, "month", "cid", "date")
-        .sortWithinPartitions("month", "cid", "date")
-    )
+    laid = with_month(df).hint("rebalance", "month").sortWithinPartitions("month", "cid", "date")
     laid.write.mode(mode).partitionBy("month").parquet(path)
 
 
@@ -126,7 +123,7 @@ class Warehouse:
         for table, schema in {**DIMENSION_TABLES, **FACT_TABLES, "loaded_files": LOADED_FILES}.items():
             empty = self.spark.createDataFrame([], schema)
             if table in FACT_TABLES:
-                partitioned_write(empty, self.batch_path(table, 0), mode="overwrite", partitions=1)
+                partitioned_write(empty, self.batch_path(table, 0), mode="overwrite")
             else:
                 table_write(empty, self.path(table), mode="overwrite")
 
