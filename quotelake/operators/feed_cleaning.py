@@ -6,7 +6,7 @@ pipelines in ``quotelake.plans.feeds`` chain them in the order that defines the
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions import (
@@ -19,6 +19,7 @@ from quotelake.functions import (
     vendor_prefix,
     vendor_ticker,
 )
+from quotelake.operators.sequence import positions_within
 from quotelake.schemas import (
     LISTING_EXTENSIONS,
     LISTING_FILE_PREFIX,
@@ -153,9 +154,18 @@ def next_open_as_close(listings: DataFrame) -> DataFrame:
 
     The next row is taken in ``listing_order``; the last row of each ISIN gets null. A next
     open that is null or ``'-'`` is carried as is and removed later by the bar filters.
+
+    Rather than a window over each whole ISIN, rows are numbered within (ISIN, month) slices
+    (``positions_within``) and matched to their successor by an equi-join on (ISIN, position),
+    whose keys are unique per row; an ISIN with a very long history never lands in one task.
     """
-    w = Window.partitionBy("isin").orderBy(*listing_order(listings))
-    return listings.withColumn("close", F.lead("open").over(w))
+    month = F.trunc(F.to_date("date"), "month")
+    numbered = positions_within(listings, "isin", listing_order(listings), month, null_slices_first=False)
+    successors = numbered.select(
+        F.col("isin").alias("__nisin"), (F.col("__pos") - F.lit(1)).alias("__npos"), F.col("open").alias("close")
+    )
+    on = numbered["isin"].eqNullSafe(successors["__nisin"]) & (numbered["__pos"] == successors["__npos"])
+    return numbered.join(successors, on, "left").drop("__nisin", "__npos", "__pos")
 
 
 def prices_as_numbers(listings: DataFrame) -> DataFrame:
