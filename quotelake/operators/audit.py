@@ -7,6 +7,7 @@ first action that runs it. Loads use this to report skipped files and unmatched
 from __future__ import annotations
 
 import logging
+import threading
 
 from pyspark.sql import Column, DataFrame, Observation
 
@@ -20,8 +21,12 @@ class Audit:
         self.name = name
         self.observation = Observation(name)
 
-    def watch(self, df: DataFrame, **metrics: Column) -> DataFrame:
-        return df.observe(self.observation, *[m.alias(k) for k, m in metrics.items()])
+    def watch(self, df: DataFrame, report: bool = True, **metrics: Column) -> DataFrame:
+        """Attach the metrics to ``df``; with ``report`` they are logged once it has run."""
+        observed = df.observe(self.observation, *[m.alias(k) for k, m in metrics.items()])
+        if report:
+            threading.Thread(target=self.result, name=f"audit-{self.name}", daemon=True).start()
+        return observed
 
     def result(self) -> dict:
         """The metrics; blocks until the observed plan has run once."""

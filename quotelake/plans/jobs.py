@@ -59,8 +59,14 @@ def clean_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return feeds.clean_snapshots(_tables(spark, root)("snapshots"))
 
 
-def clean_listings(spark: SparkSession, root: str) -> DataFrame:
-    return feeds.clean_listings(_tables(spark, root)("listings"), Audit("clean_listings"))
+def clean_listings(spark: SparkSession, root: str, rejects_path: str | None = None) -> DataFrame:
+    """Cleaned listings; rows of files skipped for their name or extension are counted while
+    the load runs, and the skipped files are written to ``rejects_path`` (a new scratch folder
+    by default)."""
+    listings = _tables(spark, root)("listings")
+    target = rejects_path or warehouse.scratch_folder(spark, "listing_rejects")
+    feeds.listing_rejects(listings).write.mode("errorifexists").parquet(target)
+    return feeds.clean_listings(listings, Audit("clean_listings"))
 
 
 def merged_feeds(spark: SparkSession, root: str) -> DataFrame:
@@ -265,9 +271,14 @@ def union_files(spark: SparkSession, root: str) -> DataFrame:
     return listing_sources.union_files(_tables(spark, root)("listings"))
 
 
-def tolerant_listing_scan(spark: SparkSession, root: str) -> DataFrame:
+def tolerant_listing_scan(spark: SparkSession, root: str, rejects_path: str | None = None) -> DataFrame:
+    """Status of every listing file; the skipped ones are also written to ``rejects_path``
+    (a new scratch folder by default)."""
     t = _tables(spark, root)
-    return files.tolerant_listing_scan(t("feed_files"), t("listings"))
+    status = files.tolerant_listing_scan(t("feed_files"), t("listings"))
+    target = rejects_path or warehouse.scratch_folder(spark, "listing_scan_rejects")
+    files.listing_scan_rejects(status).write.mode("errorifexists").parquet(target)
+    return status
 
 
 def normalize_headers(spark: SparkSession, root: str) -> DataFrame:

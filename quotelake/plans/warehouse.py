@@ -176,7 +176,6 @@ def full_load(
     partitioned_write(build_daystocks(lists, companies), wh.batch_path("daystocks", 0))
     audit = Audit("full_load.stocks")
     partitioned_write(build_stocks(snaps, companies, audit), wh.batch_path("stocks", 0))
-    audit.result()
     files = snapshots.select(snapshot_path(intraday_root).alias("path")).distinct()
     wh.record_loaded(files, 0)
     return wh.row_counts()
