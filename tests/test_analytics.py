@@ -146,3 +146,26 @@ def test_pivot_keeps_requested_ids(spark):
     wide = price_pivot(spark.createDataFrame(rows, STOCKS), [2, 1, 9], "2021-01-01", "2021-12-31")
     assert wide.columns == ["date", "c2", "c1", "c9"]
     assert [tuple(r)[1:] for r in wide.collect()] == [(5.0, 2.0, None)]
+
+
+def test_correlation_blocks_match_single_block(spark):
+    rows = []
+    for cid in range(7):
+        for i in range(12):
+            value = float((cid * 7 + i * (cid + 2)) % 11) if cid != 3 else 4.0
+            if (cid + i) % 5 != 0:
+                rows.append((T0 + dt.timedelta(minutes=i), cid, value, 1.0))
+    ticks = spark.createDataFrame(rows, STOCKS)
+
+    def result():
+        out = correlation_matrix(ticks, None, "2021-01-01", "2021-12-31").collect()
+        return {(r.cid_a, r.cid_b): (r.n, None if r.corr is None else round(r.corr, 12)) for r in out}
+
+    whole = result()
+    spark.conf.set("quotelake.correlation.blockCompanies", "2")
+    try:
+        blocked = result()
+    finally:
+        spark.conf.unset("quotelake.correlation.blockCompanies")
+    assert len(whole) == 49
+    assert blocked == whole
