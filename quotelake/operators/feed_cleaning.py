@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from quotelake.functions import (
     capture_time,
-    clean_number,
     ends_with_nv,
     is_euro,
     strict_number,
@@ -184,8 +183,3 @@ def drop_incomplete(df: DataFrame, required: list[str]) -> DataFrame:
     for c in required:
         cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
     return df if cond is None else df.where(cond)
-
-
-def listing_volume(listings: DataFrame) -> Column:
-    """Listing volume text read by the free-text number rule."""
-    return clean_number(listings["volume"])

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions import capture_time, normalized_header, trading_day
-from quotelake.operators.feed_cleaning import LISTING_EXTENSIONS, LISTING_FILE_PREFIX, is_listing_file
+from quotelake.operators.feed_cleaning import LISTING_FILE_PREFIX, is_listing_file
 
 INTRADAY, DAILY = "intraday", "daily"
 
@@ -134,18 +134,3 @@ def tolerant_listing_scan(feed_files: DataFrame, listings: DataFrame) -> DataFra
 def listing_scan_rejects(scan_status: DataFrame) -> DataFrame:
     """The skipped files of a tolerant scan (``status != 'loaded'``)."""
     return scan_status.where(F.col("status") != F.lit(LOADED)).select("file_name", "status")
-
-
-__all__ = [
-    "LISTING_EXTENSIONS",
-    "feed_file_counts",
-    "file_limit",
-    "listing_dates",
-    "listing_scan_rejects",
-    "normalize_headers",
-    "pending_snapshot_files",
-    "snapshot_manifest",
-    "snapshot_path",
-    "snapshot_timestamps",
-    "tolerant_listing_scan",
-]

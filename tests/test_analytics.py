@@ -169,3 +169,11 @@ def test_correlation_blocks_match_single_block(spark):
         spark.conf.unset("quotelake.correlation.blockCompanies")
     assert len(whole) == 49
     assert blocked == whole
+
+
+def test_listing_order_is_isin_then_date(spark):
+    from quotelake.operators.series import listing_chronological_order
+
+    rows = [("B", dt.datetime(2021, 1, 2)), ("A", None), ("A", dt.datetime(2021, 1, 3)), (None, dt.datetime(2021, 1, 1)), ("A", dt.datetime(2021, 1, 1))]
+    out = listing_chronological_order(spark.createDataFrame(rows, "isin string, date timestamp_ntz")).collect()
+    assert [(r.isin, r.date and r.date.day) for r in out] == [("A", 1), ("A", 3), ("A", None), ("B", 2), (None, 1)]
