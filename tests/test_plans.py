@@ -47,10 +47,12 @@ def test_no_python_on_executors(spark, small, name):
     assert not [n for n in PYTHON_NODES if n in plan]
 
 
-def test_correlation_shuffles_ticks_once(spark, small):
+def test_correlation_pre_aggregates_before_shuffling(spark, small):
     plan = _plan(jobs.correlation_matrix(spark, small))
     assert "MapInPandas" in plan
-    assert plan.count("Exchange hashpartitioning(date") == 1
+    scan_side = plan[plan.index("MapInPandas"):]
+    assert "partial_avg(value" in scan_side
+    assert scan_side.count("Exchange hashpartitioning(date") == 2
 
 
 def _text(v) -> str:
