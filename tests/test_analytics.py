@@ -177,3 +177,24 @@ def test_listing_order_is_isin_then_date(spark):
     rows = [("B", dt.datetime(2021, 1, 2)), ("A", None), ("A", dt.datetime(2021, 1, 3)), (None, dt.datetime(2021, 1, 1)), ("A", dt.datetime(2021, 1, 1))]
     out = listing_chronological_order(spark.createDataFrame(rows, "isin string, date timestamp_ntz")).collect()
     assert [(r.isin, r.date and r.date.day) for r in out] == [("A", 1), ("A", 3), ("A", None), ("B", 2), (None, 1)]
+
+
+def test_rolling_with_long_runs_of_copies(spark):
+    # 60 copies of one tick between distinct ones, with buckets of 25 rows: the run spans
+    # several buckets and halos.
+    rows = [(T0, 1, 1.0, 1.0)] * 3 + [(T0 + dt.timedelta(minutes=1), 1, 2.0, 1.0)] * 60
+    rows += [(T0 + dt.timedelta(minutes=2 + i), 1, float(i % 7), 1.0) for i in range(30)]
+    ticks = spark.createDataFrame(rows, STOCKS)
+    import pandas as pd
+
+    values = pd.Series([r[2] for r in rows])
+    want = values.rolling(20).mean().tolist()
+    spark.conf.set("quotelake.rolling.bucketRows", "25")
+    try:
+        got = [r.sma for r in moving_average(ticks).orderBy("date", "sma").collect()]
+    finally:
+        spark.conf.unset("quotelake.rolling.bucketRows")
+    ordered = sorted(zip([r[0] for r in rows], want), key=lambda t: (t[0], -1e300 if pd.isna(t[1]) else t[1]))
+    expected = [None if pd.isna(v) else v for _, v in ordered]
+    assert len(got) == len(expected)
+    assert got == pytest.approx(expected, nan_ok=True)
