@@ -19,6 +19,16 @@ from quotelake.functions import midnight
 Day = str | dt.date
 
 
+def in_time_order(df: DataFrame, date_col: str = "date") -> DataFrame:
+    """Sort by date (nulls last), breaking ties on the other columns.
+
+    Ties are open in every series, but breaking them lets the range partitioning behind a
+    global sort split a capture time shared by many companies across several tasks.
+    """
+    rest = [F.col(c).asc_nulls_last() for c in df.columns if c != date_col]
+    return df.orderBy(F.col(date_col).asc_nulls_last(), *rest)
+
+
 def range_condition(ids: Iterable[int] | None, start: Day, end: Day, id_col: str = "cid", date_col: str = "date") -> Column:
     """The range rule as a predicate; ``ids=None`` means every company."""
     cond = (F.col(date_col) >= midnight(start)) & (F.col(date_col) <= midnight(end))
@@ -37,15 +47,13 @@ def select_range(df: DataFrame, ids: Iterable[int] | None, start: Day, end: Day)
 
 def tick_series(stocks: DataFrame, ids, start: Day, end: Day) -> DataFrame:
     """``date, cid, value`` of the chosen companies' ticks, in date order."""
-    return select_range(stocks, ids, start, end).select("date", "cid", "value").orderBy("date")
+    return in_time_order(select_range(stocks, ids, start, end).select("date", "cid", "value"))
 
 
 def daily_close_series(daystocks: DataFrame, ids, start: Day, end: Day) -> DataFrame:
     """``date, cid, value, mean, std`` where value is each bar's close, in date order."""
-    return (
-        select_range(daystocks, ids, start, end)
-        .select("date", "cid", F.col("close").alias("value"), "mean", "std")
-        .orderBy("date")
+    return in_time_order(
+        select_range(daystocks, ids, start, end).select("date", "cid", F.col("close").alias("value"), "mean", "std")
     )
 
 
@@ -56,12 +64,12 @@ CANDLE_EXTRA_COLUMNS = ["volume", "mean", "std"]
 def candlestick_series(daystocks: DataFrame, ids, start: Day, end: Day, narrow: bool = False) -> DataFrame:
     """Daily bars as stored, in date order; ``narrow`` keeps only open, low, high, close."""
     cols = CANDLE_COLUMNS if narrow else CANDLE_COLUMNS + CANDLE_EXTRA_COLUMNS
-    return select_range(daystocks, ids, start, end).select(*cols).orderBy("date")
+    return in_time_order(select_range(daystocks, ids, start, end).select(*cols))
 
 
 def chronological_order(df: DataFrame, date_col: str = "date") -> DataFrame:
     """All rows in date order, null dates last; equal dates in any order."""
-    return df.orderBy(F.col(date_col).asc_nulls_last())
+    return in_time_order(df, date_col)
 
 
 def listing_chronological_order(listings: DataFrame) -> DataFrame:
@@ -119,11 +127,7 @@ def name_prefix_search(listings: DataFrame, prefix: str, start: Day | None = Non
         cond = cond & (F.col("date") >= midnight(start))
     if end is not None:
         cond = cond & (F.col("date") <= midnight(end))
-    return (
-        listings.where(cond)
-        .select("date", "name", "isin", "ticker", "open", "close", "high", "low")
-        .orderBy(F.col("date").asc_nulls_last())
-    )
+    return in_time_order(listings.where(cond).select("date", "name", "isin", "ticker", "open", "close", "high", "low"))
 
 
 # Trailing periods: days for the week, calendar months otherwise.
@@ -179,4 +183,4 @@ def zoom_range(
     if ids is not None:
         id_list = list(ids)
         cond = (F.col("cid").isin(id_list) if id_list else F.lit(False)) & cond
-    return stocks.where(cond).select("date", "cid", "value").orderBy("date")
+    return in_time_order(stocks.where(cond).select("date", "cid", "value"))

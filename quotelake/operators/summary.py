@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.operators.series import select_range
+from quotelake.operators.series import in_time_order, select_range
 
 SUMMARY_KEYS = ["date", "cid", "open", "close", "mean", "std"]
 
@@ -21,16 +21,18 @@ def daily_summary(daystocks: DataFrame, ids, start, end) -> DataFrame:
         .groupBy(*SUMMARY_KEYS)
         .agg(F.min("low").alias("min"), F.max("high").alias("max"))
     )
-    return grouped.select(
-        "date",
-        "cid",
-        "min",
-        "max",
-        F.col("open").alias("begin"),
-        F.col("close").alias("end"),
-        "mean",
-        "std",
-    ).orderBy("date")
+    return in_time_order(
+        grouped.select(
+            "date",
+            "cid",
+            "min",
+            "max",
+            F.col("open").alias("begin"),
+            F.col("close").alias("end"),
+            "mean",
+            "std",
+        )
+    )
 
 
 REPORT_NUMBERS = ["min", "max", "begin", "end", "mean", "std"]
