@@ -9,16 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions import capture_time, clean_number, ends_with_nv, vendor_prefix, vendor_ticker
+from quotelake.functions import clean_number, ends_with_nv, vendor_ticker
 from quotelake.operators.audit import Audit
 from quotelake.operators.feed_cleaning import (
     coalesce_synonyms,
     dedupe_listings,
     drop_incomplete,
+    drop_zero_volume,
     is_listing_file,
     keeps_symbol,
     next_open_as_close,
     prices_as_numbers,
+    split_symbols,
+    stamp_capture_time,
     stamp_trading_day,
     with_pea,
 )
@@ -34,20 +37,9 @@ def clean_snapshots(snapshots: DataFrame) -> DataFrame:
     removed; null and negative volumes stay. Nothing is trimmed or case-folded. The filters
     come first so Spark can push the null and volume tests into the scan.
     """
-    raw = F.col("symbol")
-    kept = snapshots.where(
-        raw.isNotNull() & ~ends_with_nv(vendor_ticker(raw)) & ~F.col("volume").eqNullSafe(F.lit(0.0))
-    )
-    return kept.select(
-        "directory",
-        "file_name",
-        capture_time("file_name").alias("date"),
-        vendor_prefix("symbol").alias("boursorama"),
-        vendor_ticker("symbol").alias("symbol"),
-        "name",
-        "last",
-        "volume",
-    )
+    symbol = F.col("symbol")
+    kept = drop_zero_volume(snapshots.where(symbol.isNotNull() & ~ends_with_nv(vendor_ticker(symbol))))
+    return split_symbols(stamp_capture_time(kept)).select(*CLEAN_SNAPSHOT_COLUMNS)
 
 
 CLEAN_LISTING_COLUMNS = [
