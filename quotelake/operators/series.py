@@ -92,13 +92,17 @@ def price_pivot(stocks: DataFrame, ids, start: Day, end: Day) -> DataFrame:
     """One row per capture time, one column ``c<id>`` per company holding its mean price.
 
     With an explicit id list the columns follow it, and an id with no rows still gets a column
-    of nulls. ``ids=None`` pivots every company present in the range.
+    of nulls. ``ids=None`` pivots every company present in the range, in ascending id order;
+    their ids are gathered first (one row per company), as any pivot needs its column list.
+    Prices are averaged per (date, cid) before the pivot, with map-side partial aggregation.
     """
     kept = select_range(stocks, ids, start, end).where(F.col("date").isNotNull())
     averaged = kept.groupBy("date", "cid").agg(F.avg("value").alias("value"))
-    values = None if ids is None else [int(i) for i in ids]
-    wide = averaged.groupBy("date").pivot("cid", values).agg(F.first("value"))
-    return wide.select("date", *[F.col(c).alias(f"c{c}") for c in wide.columns if c != "date"])
+    if ids is None:
+        ids = [r[0] for r in averaged.select("cid").distinct().orderBy("cid").collect()]
+    names = [f"c{int(i)}" for i in ids]
+    labelled = averaged.withColumn("__c", F.concat(F.lit("c"), F.col("cid").cast("string")))
+    return labelled.groupBy("date").pivot("__c", names).agg(F.first("value"))
 
 
 def company_directory(companies: DataFrame) -> DataFrame:

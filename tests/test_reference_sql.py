@@ -50,3 +50,28 @@ def test_job_matches_reference_sql(spark, connections, folder, name):
     want = con.sql(CASES[name]).df()
     problems = compare(got, want)
     assert not problems, "\n".join(problems)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_price_pivot_matches_duckdb_pivot(spark, connections, folder):
+    path, con = connections[folder]
+    got = jobs.price_pivot(spark, path).toPandas()
+    want = con.sql(
+        "PIVOT (SELECT date, 'c' || cid AS c, value FROM stocks WHERE date IS NOT NULL) "
+        "ON c USING avg(value) GROUP BY date"
+    ).df()
+    assert sorted(got.columns) == sorted(want.columns)
+    ids = [int(c[1:]) for c in got.columns[1:]]
+    assert ids == sorted(ids)
+    problems = compare(got, want[list(got.columns)])
+    assert not problems, "\n".join(problems)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_earliest_rows_take_the_smallest_dates(spark, connections, folder):
+    path, con = connections[folder]
+    got = jobs.earliest_rows(spark, path, n=50).toPandas()
+    want = con.sql(
+        f"WITH cs AS ({sql.CLEAN_SNAPSHOTS_SQL}) SELECT date FROM cs ORDER BY date ASC NULLS LAST LIMIT 50"
+    ).df()
+    assert list(got["date"].astype(str)) == list(want["date"].astype(str))
