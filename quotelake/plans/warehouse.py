@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -169,11 +170,16 @@ def full_load(
     wh = Warehouse(spark, warehouse_root)
     wh.reset()
     snaps = clean_snapshots(snapshots)
-    lists = clean_listings(listings)
-    table_write(market_dimension(spark, markets), wh.path("markets"), mode="overwrite")
-    table_write(build_companies(snaps, lists, markets), wh.path("companies"), mode="overwrite")
-    companies = wh.read("companies")
-    partitioned_write(build_daystocks(lists, companies), wh.batch_path("daystocks", 0))
+    # Cleaned listings feed both the company dimension and the daily bars; their cleaning
+    # shuffles, so it is kept (memory, then executor disk) for the two writes that use it.
+    lists = clean_listings(listings).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        table_write(market_dimension(spark, markets), wh.path("markets"), mode="overwrite")
+        table_write(build_companies(snaps, lists, markets), wh.path("companies"), mode="overwrite")
+        companies = wh.read("companies")
+        partitioned_write(build_daystocks(lists, companies), wh.batch_path("daystocks", 0))
+    finally:
+        lists.unpersist()
     audit = Audit("full_load.stocks")
     partitioned_write(build_stocks(snaps, companies, audit), wh.batch_path("stocks", 0))
     files = snapshots.select(snapshot_path(intraday_root).alias("path")).distinct()
