@@ -50,7 +50,7 @@ def test_snapshot_pickles(spark):
     with open(os.path.join(folder, "snap 2020-01-02 09:00:00.500000.pkl"), "wb") as handle:
         pickle.dump(frame.set_index("symbol", drop=False), handle)
     with open(os.path.join(folder, "snap 2020-01-02 09:05:00.1.pkl"), "wb") as handle:
-        handle.write(b"not a pickle")
+        handle.write(b"not a pickle")  # deliberately corrupt, made up for the test
     manifest = landed_files(spark, root)
     assert sorted(r.file_name for r in manifest.collect()) == ["snap 2020-01-02 09:00:00.500000.pkl", "snap 2020-01-02 09:05:00.1.pkl"]
     rows, rejects = read_snapshot_files(manifest, trusted=True)
@@ -77,7 +77,7 @@ def test_listing_files_with_drifting_headers(spark):
          ["ZETA", "FR0000000002", "ZZZ", "USD", 7, 8, 6, 70]],
     )
     with open(os.path.join(root, "Euronext_Equities_A_2020-01-07.xlsx"), "wb") as f:
-        f.write(b"PK broken")
+        f.write(b"PK broken")  # deliberately corrupt spreadsheet, made up for the test
     with open(os.path.join(root, "Euronext_Equities_A_2020-01-08.txt"), "w") as f:
         f.write("x\n")
     rows, rejects = read_listing_files(spark, root)
