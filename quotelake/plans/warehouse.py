@@ -205,12 +205,21 @@ def incremental_tick_load(
     wh = Warehouse(spark, warehouse_root)
     batch_id = wh.next_batch_id()
     ledger = wh.read("loaded_files").select(F.col("name").alias("path")).distinct()
-    new_files = snapshot_manifest(feed_files).select("path").join(ledger, "path", "left_anti")
-    rows = snapshots.join(new_files, snapshot_path(intraday_root) == new_files["path"], "left_semi")
+    new_files = snapshot_manifest(feed_files).join(ledger, "path", "left_anti")
+    # The landing folders holding new files (a short list) bound the scan: on a table
+    # partitioned by folder this prunes whole folders, on sorted files it skips row groups.
+    folders = [r.directory for r in new_files.select("directory").distinct().collect()]
+    candidates = snapshots.where(F.col("directory").isin(folders) if folders else F.lit(False))
+    on = (
+        (candidates["directory"] == new_files["directory"])
+        & (candidates["file_name"] == new_files["file_name"])
+        & (snapshot_path(intraday_root, candidates["directory"], candidates["file_name"]) == new_files["path"])
+    )
+    rows = candidates.join(new_files, on, "left_semi")
     ticks = build_stocks(clean_snapshots(rows), wh.read("companies"))
     target = wh.batch_path("stocks", batch_id)
     partitioned_write(ticks, target)
-    wh.record_loaded(new_files, batch_id)
+    wh.record_loaded(new_files.select("path"), batch_id)
     return read_partitioned(spark, target, STOCKS).select(*STOCKS.fieldNames())
 
 
