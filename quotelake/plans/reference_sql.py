@@ -416,7 +416,10 @@ def _rolling(source: str, value: str, order: str, window: int = 20) -> str:
 
 
 _TICK_ORDER = "date ASC NULLS FIRST, value ASC NULLS FIRST, volume ASC NULLS FIRST"
-_BAR_ORDER = "date ASC NULLS FIRST, close ASC NULLS FIRST, volume ASC NULLS FIRST"
+_BAR_ORDER = (
+    "date ASC NULLS FIRST, close ASC NULLS FIRST, volume ASC NULLS FIRST, open ASC NULLS FIRST, "
+    "high ASC NULLS FIRST, low ASC NULLS FIRST"
+)
 
 MOVING_AVERAGE_SQL = f"WITH r AS ({_rolling('stocks', 'value', _TICK_ORDER)}) SELECT date, cid, value, sma FROM r"
 
