@@ -134,3 +134,42 @@ def tolerant_listing_scan(feed_files: DataFrame, listings: DataFrame) -> DataFra
 def listing_scan_rejects(scan_status: DataFrame) -> DataFrame:
     """The skipped files of a tolerant scan (``status != 'loaded'``)."""
     return scan_status.where(F.col("status") != F.lit(LOADED)).select("file_name", "status")
+
+
+def _month_number(ts: Column) -> Column:
+    return F.year(ts) * F.lit(12) + F.month(ts)
+
+
+def late_snapshot_files(feed_files: DataFrame) -> DataFrame:
+    """Snapshot files landed in a folder of a later month than their capture time.
+
+    ``path, directory, file_name, date, months_late``: the folder is read as ``YYYY-MM``;
+    files whose name has no valid capture time, or whose folder is not a month, are left out.
+    """
+    captured = snapshot_timestamps(feed_files).join(
+        snapshot_manifest(feed_files).select("path", "directory"), "path"
+    )
+    folder = F.try_to_timestamp(F.concat(F.col("directory"), F.lit("-01")), F.lit("yyyy-MM-dd"))
+    late = (_month_number(folder) - _month_number(F.col("date"))).cast("long")
+    return (
+        captured.withColumn("months_late", late)
+        .where(F.col("months_late") > 0)
+        .select("path", "directory", "file_name", "date", "months_late")
+    )
+
+
+def copied_snapshot_files(feed_files: DataFrame) -> DataFrame:
+    """Snapshot file names landed in more than one folder: ``file_name, copies, folders``.
+
+    A load counts each copy as its own file, so these are the captures whose ticks repeat.
+    ``folders`` lists the folder of each copy in order, separated by ``', '``.
+    """
+    return (
+        snapshot_manifest(feed_files)
+        .groupBy("file_name")
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.array_join(F.array_sort(F.collect_list("directory")), ", ").alias("folders"),
+        )
+        .where(F.col("copies") > 1)
+    )

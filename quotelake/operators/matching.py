@@ -219,3 +219,17 @@ def snapshot_prices(clean_snapshots: DataFrame) -> DataFrame:
     the same text once per company.
     """
     return clean_snapshots.select("date", "name", clean_number("last").alias("value"), "volume")
+
+
+def unmatched_names(clean_snapshots: DataFrame, companies: DataFrame) -> DataFrame:
+    """Snapshot names that match no company: ``name, rows, first_seen, last_seen``.
+
+    The names behind ``unmatched_tick_audit``'s count, with their row counts and capture-time
+    span, so missing companies can be added to the dimension. Rows are aggregated per name
+    (partially, before the shuffle) after an anti join against the distinct company names.
+    """
+    names = checked_broadcast(companies.select("name").where(F.col("name").isNotNull()).distinct())
+    missing = clean_snapshots.select("name", "date").join(names, "name", "left_anti")
+    return missing.groupBy("name").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("date").alias("first_seen"), F.max("date").alias("last_seen")
+    )

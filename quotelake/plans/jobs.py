@@ -152,6 +152,11 @@ def listings_to_companies(spark: SparkSession, root: str) -> DataFrame:
     return joined.select("date", "isin", "ticker", "open", "close", "high", "low", "volume", "cid")
 
 
+def unmatched_names(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return matching.unmatched_names(feeds.clean_snapshots(t("snapshots")), t("companies"))
+
+
 def unmatched_tick_audit(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     return matching.unmatched_tick_audit(feeds.clean_snapshots(t("snapshots")), t("companies"))
@@ -299,6 +304,14 @@ def pending_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
     return files.pending_snapshot_files(t("feed_files"), t("loaded_files"), t("snapshots"), INTRADAY_ROOT)
 
 
+def late_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
+    return files.late_snapshot_files(_tables(spark, root)("feed_files"))
+
+
+def copied_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
+    return files.copied_snapshot_files(_tables(spark, root)("feed_files"))
+
+
 def market_dimension(spark: SparkSession, root: str) -> DataFrame:
     return typed_markets(spark, _tables(spark, root)("markets"))
 

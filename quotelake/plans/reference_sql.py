@@ -531,3 +531,29 @@ UNION ALL SELECT 'daystocks',
     (SELECT count(*) FROM bars WHERE volume IS NOT NULL AND open IS NOT NULL AND close IS NOT NULL)
 UNION ALL SELECT 'stocks', (SELECT count(*) FROM cs JOIN built b ON cs.name = b.name)
 """
+
+LATE_SNAPSHOT_FILES_SQL = f"""
+WITH f AS (
+    SELECT path, directory, file_name, {_e(_CAPTURE_TIME, 'file_name')} AS date,
+        TRY_CAST(directory || '-01' AS DATE) AS folder
+    FROM feed_files WHERE feed = 'intraday'
+)
+SELECT path, directory, file_name, date,
+    ((year(folder) * 12 + month(folder)) - (year(date) * 12 + month(date)))::BIGINT AS months_late
+FROM f
+WHERE ((year(folder) * 12 + month(folder)) - (year(date) * 12 + month(date))) > 0
+"""
+
+COPIED_SNAPSHOT_FILES_SQL = """
+SELECT file_name, count(*) AS copies, array_to_string(list_sort(list(directory)), ', ') AS folders
+FROM feed_files WHERE feed = 'intraday'
+GROUP BY file_name HAVING count(*) > 1
+"""
+
+UNMATCHED_NAMES_SQL = f"""
+WITH cs AS ({_CLEAN_SNAPSHOTS_BODY})
+SELECT name, count(*) AS rows, min(date) AS first_seen, max(date) AS last_seen
+FROM cs
+WHERE name IS NULL OR name NOT IN (SELECT name FROM companies WHERE name IS NOT NULL)
+GROUP BY name
+"""

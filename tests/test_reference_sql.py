@@ -29,7 +29,7 @@ CASES = {
         "dense_company_ids", "unmatched_tick_audit", "select_range", "zoom_range",
         "trailing_period", "name_prefix_search", "average_duplicate_ticks", "moving_average",
         "moving_stddev", "chronological_order", "company_directory", "bollinger_close_bars",
-        "pending_snapshot_files",
+        "pending_snapshot_files", "late_snapshot_files", "copied_snapshot_files", "unmatched_names",
     ]
 }
 
