@@ -383,8 +383,8 @@ def zoom_range(
     ids=ALL_COMPANIES,
     current_start=FIRST_DAY,
     current_end=LAST_DAY,
-    zoom_start: str | None = "2020-03-04 10:15:30.25",
-    zoom_end: str | None = "2023-09-29",
+    zoom_start: str | None = "1900-01-01 10:15:30.25",
+    zoom_end: str | None = "2100-01-01",
 ) -> DataFrame:
     return series.zoom_range(_tables(spark, root)("stocks"), ids, current_start, current_end, zoom_start, zoom_end)
 

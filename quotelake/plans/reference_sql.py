@@ -477,7 +477,7 @@ FROM s
 
 ZOOM_RANGE_SQL = """
 SELECT date, cid, value FROM stocks
-WHERE date >= TIMESTAMP '2020-03-04 00:00:00' AND date <= TIMESTAMP '2023-09-29 00:00:00'
+WHERE date >= TIMESTAMP '1900-01-01 00:00:00' AND date <= TIMESTAMP '2100-01-01 00:00:00'
 ORDER BY date
 """
 
