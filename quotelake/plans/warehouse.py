@@ -27,6 +27,7 @@ from quotelake.operators.files import snapshot_manifest, snapshot_path
 from quotelake.plans.feeds import clean_listings, clean_snapshots
 from quotelake.plans.model import build_companies, build_daystocks, build_stocks
 from quotelake.schemas import COMPANIES, DAYSTOCKS, LOADED_FILES, MARKETS, STOCKS
+from quotelake.sources.landing import landed_files, read_listing_files, read_snapshot_files
 from quotelake.sources.markets import market_dimension
 
 WRITE_MODES = {"append", "overwrite", "error", "errorifexists", "ignore"}
@@ -159,13 +160,16 @@ def full_load(
     markets: DataFrame,
     warehouse_root: str,
     intraday_root: str,
+    loaded_paths: DataFrame | None = None,
 ) -> DataFrame:
     """Reset the warehouse, then build and write markets, companies, daily bars and ticks.
 
     Companies are built from every landed file and written first; bars and ticks are then
     keyed against the written table, so ids are read once and stay fixed. Every snapshot file
-    is recorded in the ledger as batch 0. Returns ``table, rows`` after the load; the number of
-    unmatched snapshot rows is logged. Running it twice gives the same tables.
+    is recorded in the ledger as batch 0 (``loaded_paths``, a ``path`` column, when given;
+    otherwise the paths rebuilt from the rows under ``intraday_root``). Returns
+    ``table, rows`` after the load; the number of unmatched snapshot rows is logged. Running it
+    twice gives the same tables.
     """
     wh = Warehouse(spark, warehouse_root)
     wh.reset()
@@ -182,11 +186,35 @@ def full_load(
         lists.unpersist()
     audit = Audit("full_load.stocks")
     partitioned_write(build_stocks(snaps, companies, audit), wh.batch_path("stocks", 0))
-    files = snapshots.select(snapshot_path(intraday_root).alias("path")).distinct()
-    wh.record_loaded(files, 0)
+    if loaded_paths is None:
+        loaded_paths = snapshots.select(snapshot_path(intraday_root).alias("path")).distinct()
+    wh.record_loaded(loaded_paths.select("path"), 0)
     return wh.row_counts()
 
 
+def full_load_from_landing(
+    spark: SparkSession,
+    snapshot_root: str,
+    listing_root: str,
+    markets: DataFrame,
+    warehouse_root: str,
+    trusted: bool = False,
+) -> DataFrame:
+    """``full_load`` straight from landed files: snapshot pickles and TSV/XLSX listings.
+
+    Files that cannot be read are skipped and written to ``<warehouse>/rejects`` as
+    ``path, reason``; the others load. ``trusted`` must be set because snapshot pickles run code
+    when loaded. The ledger records the landed snapshot paths.
+    """
+    manifest = landed_files(spark, snapshot_root)
+    snapshots, snapshot_rejects = read_snapshot_files(manifest, trusted=trusted)
+    listings, listing_rejects = read_listing_files(spark, listing_root)
+    snapshot_rejects.unionByName(listing_rejects).write.mode("overwrite").parquet(f"{warehouse_root.rstrip('/')}/rejects")
+    return full_load(
+        spark, snapshots, listings, markets, warehouse_root, snapshot_root, loaded_paths=manifest.select("path")
+    )
+
+
 def incremental_tick_load(
     spark: SparkSession,
     snapshots: DataFrame,

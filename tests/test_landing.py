@@ -12,7 +12,9 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from quotelake.plans.feeds import clean_listings
+from quotelake.plans.warehouse import Warehouse, full_load_from_landing
 from quotelake.sources.landing import landed_files, read_listing_files, read_snapshot_files
+from quotelake.sources.markets import market_dimension
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 RELS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -59,8 +61,7 @@ def test_snapshot_pickles(spark):
     assert [r.path.endswith("09:05:00.1.pkl") for r in rejects.collect()] == [True]
 
 
-def test_listing_files_with_drifting_headers(spark):
-    root = tempfile.mkdtemp(prefix="quotelake-landing-")
+def _listing_files(root):
     with open(os.path.join(root, "Euronext_Equities_A_2020-01-02.csv"), "w", encoding="utf-8") as f:
         f.write("Name\tISIN\tTicker\tCurrency\tOpen\tHigh\tLow\tVolume\n")
         f.write("banner text\n")
@@ -80,6 +81,11 @@ def test_listing_files_with_drifting_headers(spark):
         f.write(b"PK broken")  # deliberately corrupt spreadsheet, made up for the test
     with open(os.path.join(root, "Euronext_Equities_A_2020-01-08.txt"), "w") as f:
         f.write("x\n")
+
+
+def test_listing_files_with_drifting_headers(spark):
+    root = tempfile.mkdtemp(prefix="quotelake-landing-")
+    _listing_files(root)
     rows, rejects = read_listing_files(spark, root)
     reasons = sorted((os.path.basename(r.path), r.reason.split(":")[0]) for r in rejects.collect())
     assert reasons == [("Euronext_Equities_A_2020-01-07.xlsx", "BadZipFile"), ("Euronext_Equities_A_2020-01-08.txt", "unsupported extension")]
@@ -91,3 +97,21 @@ def test_listing_files_with_drifting_headers(spark):
     ]
     clean = clean_listings(rows).orderBy("name", "date").collect()
     assert [(r.name, r.date.day, r.close) for r in clean] == [("ALPHA", 2, "11"), ("ALPHA", 3, "12"), ("ZETA", 2, "-")]
+
+
+def test_full_load_from_landed_files(spark):
+    snaps = tempfile.mkdtemp(prefix="quotelake-landing-")
+    lists = tempfile.mkdtemp(prefix="quotelake-landing-")
+    os.makedirs(os.path.join(snaps, "2020-01"))
+    frame = pd.DataFrame(
+        {"symbol": ["1rPAAA", "1rABBB", "1rPCCC"], "name": ["ALPHA", "BETA", "GAMMA"], "last": ["10.00(c)", "1 234.50", "3"], "volume": [100, 5, 0]}
+    )
+    with open(os.path.join(snaps, "2020-01", "snap 2020-01-02 09:00:00.500000.pkl"), "wb") as handle:
+        pickle.dump(frame, handle)
+    _listing_files(lists)
+    warehouse = tempfile.mkdtemp(prefix="quotelake-warehouse-")
+    counts = {r.table: r.rows for r in full_load_from_landing(spark, snaps, lists, market_dimension(spark), warehouse, trusted=True).collect()}
+    assert counts == {"markets": 10, "companies": 3, "daystocks": 2, "stocks": 2}
+    wh = Warehouse(spark, warehouse)
+    assert [r.name.endswith(".pkl") for r in wh.read("loaded_files").collect()] == [True]
+    assert spark.read.parquet(os.path.join(warehouse, "rejects")).count() == 2
