@@ -42,7 +42,8 @@ ALL_COMPANIES = None
 FIRST_DAY = "1900-01-01"
 LAST_DAY = "2100-01-01"
 
-# Landing root of snapshot files; manifest paths are <root>/<directory>/<file_name>.
+# Default landing root of snapshot files in the manifest: a snapshot row of folder d and file
+# f belongs to the manifest path <root>/<d>/<f>.
 INTRADAY_ROOT = "/landing/intraday"
 
 
@@ -294,14 +295,14 @@ def feed_file_counts(spark: SparkSession, root: str) -> DataFrame:
     return files.feed_file_counts(_tables(spark, root)("feed_files"))
 
 
-def file_limit(spark: SparkSession, root: str, n: int = 1000) -> DataFrame:
+def file_limit(spark: SparkSession, root: str, n: int = 1000, intraday_root: str = INTRADAY_ROOT) -> DataFrame:
     t = _tables(spark, root)
-    return files.file_limit(t("feed_files"), t("snapshots"), n, INTRADAY_ROOT)
+    return files.file_limit(t("feed_files"), t("snapshots"), n, intraday_root)
 
 
-def pending_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
+def pending_snapshot_files(spark: SparkSession, root: str, intraday_root: str = INTRADAY_ROOT) -> DataFrame:
     t = _tables(spark, root)
-    return files.pending_snapshot_files(t("feed_files"), t("loaded_files"), t("snapshots"), INTRADAY_ROOT)
+    return files.pending_snapshot_files(t("feed_files"), t("loaded_files"), t("snapshots"), intraday_root)
 
 
 def late_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
@@ -461,10 +462,12 @@ def parameterized_sql(
     return warehouse.parameterized_sql(spark, _warehouse_views(spark, root), text, bound)
 
 
-def full_load(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+def full_load(
+    spark: SparkSession, root: str, warehouse_root: str | None = None, intraday_root: str = INTRADAY_ROOT
+) -> DataFrame:
     t = _tables(spark, root)
     target = warehouse_root or warehouse.scratch_folder(spark, "warehouse")
-    return warehouse.full_load(spark, t("snapshots"), t("listings"), t("markets"), target, INTRADAY_ROOT)
+    return warehouse.full_load(spark, t("snapshots"), t("listings"), t("markets"), target, intraday_root)
 
 
 def table_write(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
