@@ -121,11 +121,14 @@ class Warehouse:
         return self.spark.read.schema(DIMENSION_TABLES[table]).parquet(self.path(table))
 
     def reset(self) -> None:
-        """Replace the four warehouse tables and the ledger with empty typed tables."""
+        """Replace the four warehouse tables and the ledger with empty typed tables.
+
+        Fact tables are replaced as a whole, so batches of earlier incremental loads go too.
+        """
         for table, schema in {**DIMENSION_TABLES, **FACT_TABLES, "loaded_files": LOADED_FILES}.items():
             empty = self.spark.createDataFrame([], schema)
             if table in FACT_TABLES:
-                partitioned_write(empty, self.batch_path(table, 0), mode="overwrite")
+                partitioned_write(empty, self.path(table), mode="overwrite")
             else:
                 table_write(empty, self.path(table), mode="overwrite")
 

@@ -99,6 +99,11 @@ def test_full_then_incremental_load_is_restartable(spark):
     assert names == {r.path for r in manifest.collect()}
     assert {r.id for r in wh.read("companies").collect()} == {0, 1, 2, 3, 4}
 
+    # A new full load starts over: earlier incremental batches and ledger entries are gone.
+    rebuilt = {r.table: r.rows for r in full_load(spark, snaps, fixtures.listings(spark), market_dimension(spark), wh_root, ROOT).collect()}
+    assert rebuilt == counts
+    assert {r.batch_id for r in spark.read.parquet(wh.path("loaded_files")).collect()} == {0}
+
 
 def test_streaming_ingest_is_exactly_once(spark):
     from quotelake.streaming.ingest import read_ingested, start_tick_ingest
