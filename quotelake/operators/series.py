@@ -40,9 +40,21 @@ def range_condition(ids: Iterable[int] | None, start: Day, end: Day, id_col: str
     return cond
 
 
+def _day_text(day: Day) -> str:
+    return day[:10] if isinstance(day, str) else day.strftime("%Y-%m-%d")
+
+
 def select_range(df: DataFrame, ids: Iterable[int] | None, start: Day, end: Day) -> DataFrame:
-    """Rows of the chosen companies between two days (midnight bounds); columns unchanged."""
-    return df.where(range_condition(ids, start, end))
+    """Rows of the chosen companies between two days (midnight bounds); columns unchanged.
+
+    On a fact table read from the warehouse layout (with its ``month`` partition column) the
+    same bounds are also applied to ``month``, which lets Spark skip whole month folders; it
+    cannot derive that filter from the one on ``date``.
+    """
+    cond = range_condition(ids, start, end)
+    if "month" in df.columns:
+        cond = cond & F.col("month").between(F.lit(_day_text(start)[:7]), F.lit(_day_text(end)[:7]))
+    return df.where(cond)
 
 
 def tick_series(stocks: DataFrame, ids, start: Day, end: Day) -> DataFrame:

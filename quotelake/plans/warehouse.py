@@ -111,6 +111,10 @@ class Warehouse:
     def batch_path(self, table: str, batch_id: int) -> str:
         return f"{self.path(table)}/load={batch_id}"
 
+    def facts(self, table: str) -> DataFrame:
+        """A fact table with its ``month`` and ``load`` partition columns, for pruned reads."""
+        return read_partitioned(self.spark, self.path(table), FACT_TABLES[table], extra=["load"])
+
     def read(self, table: str) -> DataFrame:
         if table in FACT_TABLES:
             schema = FACT_TABLES[table]

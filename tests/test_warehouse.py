@@ -61,6 +61,23 @@ def test_partitioned_layout(spark):
     assert "PushedFilters: [IsNotNull(cid), EqualTo(cid,1)]" in plan
 
 
+def test_range_reads_prune_month_folders(spark):
+    from quotelake.operators.series import select_range, tick_series
+
+    root = _scratch()
+    partitioned_write(_stocks(spark), os.path.join(root, "stocks", "load=0"))
+    facts = Warehouse(spark, root).facts("stocks")
+    kept = select_range(facts, [1], "2021-01-01", "2021-01-31")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "PartitionFilters: [isnotnull(month" in plan and "(month#" in plan and ">= 2021-01)" in plan
+    assert kept.count() == 2
+    assert [r.value for r in tick_series(facts, [1, 2], "2021-01-01", "2021-02-02").collect()] == [10.0, 10.0, None]
+
+
 def _manifest(spark, snapshots):
     rows = snapshots.select("directory", "file_name").distinct().collect()
     data = [(f"{ROOT}/{r.directory}/{r.file_name}", "intraday", r.directory, r.file_name, 1, dt.datetime(2021, 1, 1), None) for r in rows]
