@@ -1,0 +1,3 @@
+"""DataFrame operators: cleaning steps, identity matching and fact joins, series and range
+selection, rolling windows, correlation, daily summaries, landing-file bookkeeping, distributed
+row numbering, checked broadcasts and load audits."""
