@@ -31,5 +31,7 @@ class Audit:
     def result(self) -> dict:
         """The metrics; blocks until the observed plan has run once."""
         values = dict(self.observation.get)
-        log.info("%s: %s", self.name, values)
+        # Skipped or unmatched rows are worth a warning; all-zero counts are routine.
+        level = logging.WARNING if any(v for v in values.values()) else logging.INFO
+        log.log(level, "%s: %s", self.name, values)
         return values
