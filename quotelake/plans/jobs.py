@@ -57,6 +57,7 @@ def _tables(spark: SparkSession, root: str) -> TableFolder:
 
 
 def clean_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Typed intraday quote rows: capture time from the file name, vendor prefix split off, NV symbols and zero volumes removed."""
     return feeds.clean_snapshots(_tables(spark, root)("snapshots"))
 
 
@@ -71,16 +72,19 @@ def clean_listings(spark: SparkSession, root: str, rejects_path: str | None = No
 
 
 def merged_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned snapshot rows of listed names stacked with cleaned listing rows, missing ISINs filled by name."""
     t = _tables(spark, root)
     return feeds.merged_feeds(feeds.clean_snapshots(t("snapshots")), feeds.clean_listings(t("listings")))
 
 
 def union_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned snapshot and listing rows stacked, each side's missing columns null."""
     t = _tables(spark, root)
     return feeds.union_feeds(feeds.clean_snapshots(t("snapshots")), feeds.clean_listings(t("listings")))
 
 
 def build_companies(spark: SparkSession, root: str) -> DataFrame:
+    """The company dimension built from both feeds' identities: matched on symbol and ticker, market by prefix, dense ids."""
     t = _tables(spark, root)
     return model.build_companies(
         feeds.clean_snapshots(t("snapshots")), feeds.clean_listings(t("listings")), t("markets")
@@ -88,16 +92,19 @@ def build_companies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_stocks(spark: SparkSession, root: str) -> DataFrame:
+    """Ticks keyed by company id (matched on exact name, shared names fan out); unmatched rows are counted and dropped."""
     t = _tables(spark, root)
     return model.build_stocks(feeds.clean_snapshots(t("snapshots")), t("companies"), Audit("build_stocks"))
 
 
 def build_daystocks(spark: SparkSession, root: str) -> DataFrame:
+    """Daily bars keyed by company id through the ISIN (-1 when unmatched), with midpoint and range."""
     t = _tables(spark, root)
     return model.build_daystocks(feeds.clean_listings(t("listings")), t("companies"))
 
 
 def listed_names_only(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned snapshot rows whose company name also appears in the cleaned listings."""
     t = _tables(spark, root)
     return matching.listed_names_only(feeds.clean_snapshots(t("snapshots")), feeds.clean_listings(t("listings")))
 
@@ -111,11 +118,13 @@ def backfill_isin(spark: SparkSession, root: str) -> DataFrame:
 
 
 def match_companies(spark: SparkSession, root: str) -> DataFrame:
+    """Full outer match of snapshot identities and listing identities on symbol = ticker."""
     t = _tables(spark, root)
     return matching.match_companies(feeds.clean_snapshots(t("snapshots")), feeds.clean_listings(t("listings")))
 
 
 def dense_company_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Matched identities numbered 0..n-1 in (symbol, snapshot name, prefix, ISIN, listing name) order."""
     t = _tables(spark, root)
     matched = matching.match_companies(feeds.clean_snapshots(t("snapshots")), feeds.clean_listings(t("listings")))
     return matching.dense_company_ids(matched).select(
@@ -124,41 +133,49 @@ def dense_company_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_identities(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct company identities each feed carries, labelled by feed."""
     t = _tables(spark, root)
     return matching.distinct_identities(feeds.clean_snapshots(t("snapshots")), feeds.clean_listings(t("listings")))
 
 
 def first_market_per_prefix(spark: SparkSession, root: str) -> DataFrame:
+    """Each 3-character vendor prefix with the least market id that has it."""
     return matching.first_market_per_prefix(_tables(spark, root)("markets"))
 
 
 def assign_market(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored company's market id recomputed from its vendor prefix (-1 when none)."""
     t = _tables(spark, root)
     return matching.assign_market(t("companies").select("id", "boursorama"), t("markets"))
 
 
 def company_defaults(spark: SparkSession, root: str) -> DataFrame:
+    """The stored companies with the dimension defaults applied (no PEA, empty sectors, -1 market)."""
     return matching.company_defaults(_tables(spark, root)("companies"))
 
 
 def ticks_to_companies(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned snapshot rows with the ids of every company of the same exact name."""
     t = _tables(spark, root)
     joined = matching.ticks_to_companies(feeds.clean_snapshots(t("snapshots")), t("companies"))
     return joined.select("date", "name", "symbol", "last", "volume", "cid")
 
 
 def listings_to_companies(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned listing rows with the ids of every company of the same ISIN, or -1."""
     t = _tables(spark, root)
     joined = matching.listings_to_companies(feeds.clean_listings(t("listings")), t("companies"))
     return joined.select("date", "isin", "ticker", "open", "close", "high", "low", "volume", "cid")
 
 
 def unmatched_names(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot names that match no company, with row counts and capture-time span."""
     t = _tables(spark, root)
     return matching.unmatched_names(feeds.clean_snapshots(t("snapshots")), t("companies"))
 
 
 def unmatched_tick_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How many cleaned snapshot rows match no company name, and how many do."""
     t = _tables(spark, root)
     return matching.unmatched_tick_audit(feeds.clean_snapshots(t("snapshots")), t("companies"))
 
@@ -169,25 +186,30 @@ def unmatched_tick_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def coalesce_synonyms(spark: SparkSession, root: str) -> DataFrame:
+    """Every listing row with synonym headers folded into the canonical listing columns."""
     return fold_synonyms(_tables(spark, root)("listings"))
 
 
 def dedupe_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Listing-file rows collapsed when equal in every column but the file name and closing timestamp."""
     return collapse_listings(feeds.folded_listings(_tables(spark, root)("listings")))
 
 
 def next_open_as_close(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated listing rows with close set to the next row's open within the ISIN."""
     deduped = collapse_listings(feeds.folded_listings(_tables(spark, root)("listings")))
     closed = with_next_open(deduped.where(F.col("isin").isNotNull()))
     return closed.select("file_name", "date", "isin", "open", "close")
 
 
 def pea_eligibility(spark: SparkSession, root: str) -> DataFrame:
+    """Every listing row flagged PEA-eligible when its upper-cased currency is EUR."""
     folded = fold_synonyms(_tables(spark, root)("listings"))
     return folded.select("file_name", "isin", "currency", is_euro("currency").alias("pea"))
 
 
 def require_isin(spark: SparkSession, root: str) -> DataFrame:
+    """Listing rows that carry an ISIN (banner lines have none)."""
     listings = _tables(spark, root)("listings")
     return listings.where(F.col("isin").isNotNull()).select(
         "file_name", "isin", F.coalesce("company", "company_name", "name").alias("name")
@@ -211,29 +233,35 @@ def drop_nv_symbols(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_zero_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot rows whose volume is not exactly zero."""
     return without_zero_volume(_tables(spark, root)("snapshots"))
 
 
 def drop_incomplete_bars(spark: SparkSession, root: str, required: list[str] | None = None) -> DataFrame:
+    """Stored bars that have every required column (by default close, high and low)."""
     return drop_incomplete(_tables(spark, root)("daystocks"), required or ["close", "high", "low"])
 
 
 def split_symbols(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct vendor symbol cut into its 3-character prefix and the rest."""
     symbols = _tables(spark, root)("snapshots").select("symbol").where(F.col("symbol").isNotNull()).distinct()
     return symbols.select("symbol", vendor_prefix("symbol").alias("prefix"), vendor_ticker("symbol").alias("rest"))
 
 
 def clean_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct snapshot price text read by the free-text number rule."""
     texts = _tables(spark, root)("snapshots").select(F.col("last").alias("text")).distinct()
     return texts.select("text", clean_number("text").alias("value"))
 
 
 def clean_decimal_comma_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct snapshot price text read as a decimal-comma number."""
     texts = _tables(spark, root)("snapshots").select(F.col("last").alias("text")).distinct()
     return texts.select("text", decimal_comma_number("text").alias("value"))
 
 
 def dash_to_null(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct listing high/low text read strictly, a lone dash as null."""
     folded = fold_synonyms(_tables(spark, root)("listings"))
     texts = folded.select(F.col("high").alias("text")).unionByName(folded.select(F.col("low").alias("text")))
     distinct = texts.where(F.col("text").isNotNull()).distinct()
@@ -241,6 +269,7 @@ def dash_to_null(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bar_midpoint_range(spark: SparkSession, root: str) -> DataFrame:
+    """Stored bars with midpoint and range recomputed from high and low."""
     return rolling.bar_midpoint_range(_tables(spark, root)("daystocks"))
 
 
@@ -250,30 +279,37 @@ def bar_midpoint_range(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed snapshot file from the manifest."""
     return files.snapshot_manifest(_tables(spark, root)("feed_files"))
 
 
 def snapshot_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Every snapshot row stamped with its file's capture time."""
     return snapshot_sources.snapshot_scan(_tables(spark, root)("snapshots"))
 
 
 def snapshot_timestamps(spark: SparkSession, root: str) -> DataFrame:
+    """Each snapshot file's capture time read from its name."""
     return files.snapshot_timestamps(_tables(spark, root)("feed_files"))
 
 
 def listing_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Each listing file's trading day read from its name."""
     return files.listing_dates(_tables(spark, root)("feed_files"))
 
 
 def listing_tsv_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the tab-separated listing files."""
     return listing_sources.listing_tsv_scan(_tables(spark, root)("listings"))
 
 
 def listing_xlsx_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the spreadsheet listing files."""
     return listing_sources.listing_xlsx_scan(_tables(spark, root)("listings"))
 
 
 def union_files(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of all readable listing files, text and spreadsheet."""
     return listing_sources.union_files(_tables(spark, root)("listings"))
 
 
@@ -288,32 +324,39 @@ def tolerant_listing_scan(spark: SparkSession, root: str, rejects_path: str | No
 
 
 def normalize_headers(spark: SparkSession, root: str) -> DataFrame:
+    """Each listing file's header fields with their normalised column names."""
     return files.normalize_headers(_tables(spark, root)("feed_files"))
 
 
 def feed_file_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Landed files per feed and folder, with per-feed totals."""
     return files.feed_file_counts(_tables(spark, root)("feed_files"))
 
 
 def file_limit(spark: SparkSession, root: str, n: int = 1000, intraday_root: str = INTRADAY_ROOT) -> DataFrame:
+    """The first n snapshot files in path order, with their row counts."""
     t = _tables(spark, root)
     return files.file_limit(t("feed_files"), t("snapshots"), n, intraday_root)
 
 
 def pending_snapshot_files(spark: SparkSession, root: str, intraday_root: str = INTRADAY_ROOT) -> DataFrame:
+    """Snapshot files not yet in the load ledger, with their row counts."""
     t = _tables(spark, root)
     return files.pending_snapshot_files(t("feed_files"), t("loaded_files"), t("snapshots"), intraday_root)
 
 
 def late_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot files landed in a later month's folder than their capture time."""
     return files.late_snapshot_files(_tables(spark, root)("feed_files"))
 
 
 def copied_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot file names landed in more than one folder."""
     return files.copied_snapshot_files(_tables(spark, root)("feed_files"))
 
 
 def market_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """The typed market dimension."""
     return typed_markets(spark, _tables(spark, root)("markets"))
 
 
@@ -323,58 +366,72 @@ def market_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 
 def select_range(spark: SparkSession, root: str, ids=ALL_COMPANIES, start=FIRST_DAY, end=LAST_DAY) -> DataFrame:
+    """Ticks of the chosen companies between two days (midnight bounds)."""
     return series.select_range(_tables(spark, root)("stocks"), ids, start, end)
 
 
 def tick_series(spark: SparkSession, root: str, ids=ALL_COMPANIES, start=FIRST_DAY, end=LAST_DAY) -> DataFrame:
+    """The chosen companies' tick prices between two days, in time order."""
     return series.tick_series(_tables(spark, root)("stocks"), ids, start, end)
 
 
 def daily_close_series(spark: SparkSession, root: str, ids=ALL_COMPANIES, start=FIRST_DAY, end=LAST_DAY) -> DataFrame:
+    """The chosen companies' daily closes with stored midpoint and range, in time order."""
     return series.daily_close_series(_tables(spark, root)("daystocks"), ids, start, end)
 
 
 def candlestick_series(spark: SparkSession, root: str, ids=ALL_COMPANIES, start=FIRST_DAY, end=LAST_DAY) -> DataFrame:
+    """The chosen companies' daily bars as stored, in time order."""
     return series.candlestick_series(_tables(spark, root)("daystocks"), ids, start, end)
 
 
 def bollinger_stored(spark: SparkSession, root: str, ids=ALL_COMPANIES, start=FIRST_DAY, end=LAST_DAY) -> DataFrame:
+    """Daily bands from stored bars: midpoint plus and minus two ranges."""
     return rolling.bollinger_stored(series.select_range(_tables(spark, root)("daystocks"), ids, start, end))
 
 
 def bollinger_rolling(spark: SparkSession, root: str, ids=ALL_COMPANIES, start=FIRST_DAY, end=LAST_DAY) -> DataFrame:
+    """20-row rolling mean, deviation and bands of the chosen companies' ticks in a range."""
     return rolling.bollinger_rolling(series.select_range(_tables(spark, root)("stocks"), ids, start, end))
 
 
 def bollinger_close_bars(spark: SparkSession, root: str, ids=ALL_COMPANIES, start=FIRST_DAY, end=LAST_DAY) -> DataFrame:
+    """20-row rolling bands on the chosen companies' daily closes in a range."""
     return rolling.bollinger_close_bars(series.select_range(_tables(spark, root)("daystocks"), ids, start, end))
 
 
 def moving_average(spark: SparkSession, root: str, window: int = 20) -> DataFrame:
+    """20-row trailing mean of every company's ticks."""
     return rolling.moving_average(_tables(spark, root)("stocks"), window)
 
 
 def moving_stddev(spark: SparkSession, root: str, window: int = 20) -> DataFrame:
+    """20-row trailing sample deviation of every company's ticks."""
     return rolling.moving_stddev(_tables(spark, root)("stocks"), window)
 
 
 def correlation_matrix(spark: SparkSession, root: str, ids=ALL_COMPANIES, start=FIRST_DAY, end=LAST_DAY) -> DataFrame:
+    """Pearson correlation of every pair of chosen companies over shared capture times."""
     return correlation.correlation_matrix(_tables(spark, root)("stocks"), ids, start, end)
 
 
 def average_duplicate_ticks(spark: SparkSession, root: str) -> DataFrame:
+    """One row per (capture time, company) with the mean price and the row count."""
     return series.average_duplicate_ticks(_tables(spark, root)("stocks"))
 
 
 def price_pivot(spark: SparkSession, root: str, ids=ALL_COMPANIES, start=FIRST_DAY, end=LAST_DAY) -> DataFrame:
+    """One row per capture time and one column per company with its mean price."""
     return series.price_pivot(_tables(spark, root)("stocks"), ids, start, end)
 
 
 def daily_summary(spark: SparkSession, root: str, ids=ALL_COMPANIES, start=FIRST_DAY, end=LAST_DAY) -> DataFrame:
+    """Lowest low and highest high per bar group of the chosen companies."""
     return summary.daily_summary(_tables(spark, root)("daystocks"), ids, start, end)
 
 
 def daily_report(spark: SparkSession, root: str, ids=ALL_COMPANIES, start=FIRST_DAY, end=LAST_DAY) -> DataFrame:
+    """The daily summary as text: ISO dates, two-decimal numbers."""
     return summary.daily_report(summary.daily_summary(_tables(spark, root)("daystocks"), ids, start, end))
 
 
@@ -387,26 +444,32 @@ def zoom_range(
     zoom_start: str | None = "1900-01-01 10:15:30.25",
     zoom_end: str | None = "2100-01-01",
 ) -> DataFrame:
+    """Ticks over a zoomed range cut to calendar days, or the current range if a zoom bound is missing or invalid."""
     return series.zoom_range(_tables(spark, root)("stocks"), ids, current_start, current_end, zoom_start, zoom_end)
 
 
 def trailing_period(spark: SparkSession, root: str, ids=ALL_COMPANIES, period: str = "3M") -> DataFrame:
+    """The chosen companies' ticks within a trailing week or 1, 3 or 6 months before their latest tick, or all."""
     return series.trailing_period(_tables(spark, root)("stocks"), ids, period)
 
 
 def chronological_order(spark: SparkSession, root: str) -> DataFrame:
+    """All ticks in time order, null times last."""
     return series.chronological_order(_tables(spark, root)("stocks"))
 
 
 def company_directory(spark: SparkSession, root: str) -> DataFrame:
+    """Companies by name with a 'name-symbol' label."""
     return series.company_directory(_tables(spark, root)("companies"))
 
 
 def earliest_rows(spark: SparkSession, root: str, n: int = 1000) -> DataFrame:
+    """The n cleaned snapshot rows with the earliest capture times."""
     return series.earliest_rows(feeds.clean_snapshots(_tables(spark, root)("snapshots")), n)
 
 
 def name_prefix_search(spark: SparkSession, root: str, prefix: str = "", start=None, end=None) -> DataFrame:
+    """Cleaned listing rows whose company name starts with a prefix, optionally within dates."""
     return series.name_prefix_search(feeds.clean_listings(_tables(spark, root)("listings")), prefix, start, end)
 
 
@@ -452,12 +515,14 @@ def _warehouse_views(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def adhoc_sql(spark: SparkSession, root: str, text: str = MONTHLY_ACTIVITY_SQL) -> DataFrame:
+    """A user's SQL over the markets, companies, stocks and daystocks tables (by default ticks per company and month)."""
     return warehouse.adhoc_sql(spark, _warehouse_views(spark, root), text)
 
 
 def parameterized_sql(
     spark: SparkSession, root: str, text: str = BARS_BETWEEN_SQL, args: dict | None = None
 ) -> DataFrame:
+    """SQL with bound arguments over the warehouse tables (by default bars between two dates with their market)."""
     bound = args or {"start": dt.date.fromisoformat(FIRST_DAY), "end": dt.date.fromisoformat(LAST_DAY)}
     return warehouse.parameterized_sql(spark, _warehouse_views(spark, root), text, bound)
 
@@ -465,6 +530,7 @@ def parameterized_sql(
 def full_load(
     spark: SparkSession, root: str, warehouse_root: str | None = None, intraday_root: str = INTRADAY_ROOT
 ) -> DataFrame:
+    """Reset a warehouse folder and load markets, companies, daily bars and ticks; returns the row count per table."""
     t = _tables(spark, root)
     target = warehouse_root or warehouse.scratch_folder(spark, "warehouse")
     return warehouse.full_load(spark, t("snapshots"), t("listings"), t("markets"), target, intraday_root)
