@@ -57,7 +57,8 @@ def _tables(spark: SparkSession, root: str) -> TableFolder:
 
 
 def clean_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """Typed intraday quote rows: capture time from the file name, vendor prefix split off, NV symbols and zero volumes removed."""
+    """Typed intraday quote rows: capture time from the file name, vendor prefix split off, NV
+    symbols and zero volumes removed."""
     return feeds.clean_snapshots(_tables(spark, root)("snapshots"))
 
 
@@ -72,7 +73,8 @@ def clean_listings(spark: SparkSession, root: str, rejects_path: str | None = No
 
 
 def merged_feeds(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned snapshot rows of listed names stacked with cleaned listing rows, missing ISINs filled by name."""
+    """Cleaned snapshot rows of listed names stacked with cleaned listing rows, missing ISINs
+    filled by name."""
     t = _tables(spark, root)
     return feeds.merged_feeds(feeds.clean_snapshots(t("snapshots")), feeds.clean_listings(t("listings")))
 
@@ -84,7 +86,8 @@ def union_feeds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_companies(spark: SparkSession, root: str) -> DataFrame:
-    """The company dimension built from both feeds' identities: matched on symbol and ticker, market by prefix, dense ids."""
+    """The company dimension built from both feeds' identities: matched on symbol and ticker,
+    market by prefix, dense ids."""
     t = _tables(spark, root)
     return model.build_companies(
         feeds.clean_snapshots(t("snapshots")), feeds.clean_listings(t("listings")), t("markets")
@@ -92,13 +95,15 @@ def build_companies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_stocks(spark: SparkSession, root: str) -> DataFrame:
-    """Ticks keyed by company id (matched on exact name, shared names fan out); unmatched rows are counted and dropped."""
+    """Ticks keyed by company id (matched on exact name, shared names fan out); unmatched rows are
+    counted and dropped."""
     t = _tables(spark, root)
     return model.build_stocks(feeds.clean_snapshots(t("snapshots")), t("companies"), Audit("build_stocks"))
 
 
 def build_daystocks(spark: SparkSession, root: str) -> DataFrame:
-    """Daily bars keyed by company id through the ISIN (-1 when unmatched), with midpoint and range."""
+    """Daily bars keyed by company id through the ISIN (-1 when unmatched), with midpoint and
+    range."""
     t = _tables(spark, root)
     return model.build_daystocks(feeds.clean_listings(t("listings")), t("companies"))
 
@@ -124,7 +129,8 @@ def match_companies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dense_company_ids(spark: SparkSession, root: str) -> DataFrame:
-    """Matched identities numbered 0..n-1 in (symbol, snapshot name, prefix, ISIN, listing name) order."""
+    """Matched identities numbered 0..n-1 in (symbol, snapshot name, prefix, ISIN, listing name)
+    order."""
     t = _tables(spark, root)
     matched = matching.match_companies(feeds.clean_snapshots(t("snapshots")), feeds.clean_listings(t("listings")))
     return matching.dense_company_ids(matched).select(
@@ -191,7 +197,8 @@ def coalesce_synonyms(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_listings(spark: SparkSession, root: str) -> DataFrame:
-    """Listing-file rows collapsed when equal in every column but the file name and closing timestamp."""
+    """Listing-file rows collapsed when equal in every column but the file name and closing
+    timestamp."""
     return collapse_listings(feeds.folded_listings(_tables(spark, root)("listings")))
 
 
@@ -444,12 +451,14 @@ def zoom_range(
     zoom_start: str | None = "1900-01-01 10:15:30.25",
     zoom_end: str | None = "2100-01-01",
 ) -> DataFrame:
-    """Ticks over a zoomed range cut to calendar days, or the current range if a zoom bound is missing or invalid."""
+    """Ticks over a zoomed range cut to calendar days, or the current range if a zoom bound is
+    missing or invalid."""
     return series.zoom_range(_tables(spark, root)("stocks"), ids, current_start, current_end, zoom_start, zoom_end)
 
 
 def trailing_period(spark: SparkSession, root: str, ids=ALL_COMPANIES, period: str = "3M") -> DataFrame:
-    """The chosen companies' ticks within a trailing week or 1, 3 or 6 months before their latest tick, or all."""
+    """The chosen companies' ticks within a trailing week or 1, 3 or 6 months before their latest
+    tick, or all."""
     return series.trailing_period(_tables(spark, root)("stocks"), ids, period)
 
 
@@ -515,14 +524,16 @@ def _warehouse_views(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def adhoc_sql(spark: SparkSession, root: str, text: str = MONTHLY_ACTIVITY_SQL) -> DataFrame:
-    """A user's SQL over the markets, companies, stocks and daystocks tables (by default ticks per company and month)."""
+    """A user's SQL over the markets, companies, stocks and daystocks tables (by default ticks per
+    company and month)."""
     return warehouse.adhoc_sql(spark, _warehouse_views(spark, root), text)
 
 
 def parameterized_sql(
     spark: SparkSession, root: str, text: str = BARS_BETWEEN_SQL, args: dict | None = None
 ) -> DataFrame:
-    """SQL with bound arguments over the warehouse tables (by default bars between two dates with their market)."""
+    """SQL with bound arguments over the warehouse tables (by default bars between two dates with
+    their market)."""
     bound = args or {"start": dt.date.fromisoformat(FIRST_DAY), "end": dt.date.fromisoformat(LAST_DAY)}
     return warehouse.parameterized_sql(spark, _warehouse_views(spark, root), text, bound)
 
@@ -530,7 +541,8 @@ def parameterized_sql(
 def full_load(
     spark: SparkSession, root: str, warehouse_root: str | None = None, intraday_root: str = INTRADAY_ROOT
 ) -> DataFrame:
-    """Reset a warehouse folder and load markets, companies, daily bars and ticks; returns the row count per table."""
+    """Reset a warehouse folder and load markets, companies, daily bars and ticks; returns the row
+    count per table."""
     t = _tables(spark, root)
     target = warehouse_root or warehouse.scratch_folder(spark, "warehouse")
     return warehouse.full_load(spark, t("snapshots"), t("listings"), t("markets"), target, intraday_root)
