@@ -6,7 +6,7 @@ pipelines in ``quotelake.plans.feeds`` chain them in the order that defines the
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions import (
@@ -18,7 +18,6 @@ from quotelake.functions import (
     vendor_prefix,
     vendor_ticker,
 )
-from quotelake.operators.sequence import positions_within
 from quotelake.schemas import (
     LISTING_EXTENSIONS,
     LISTING_FILE_PREFIX,
@@ -154,17 +153,41 @@ def next_open_as_close(listings: DataFrame) -> DataFrame:
     The next row is taken in ``listing_order``; the last row of each ISIN gets null. A next
     open that is null or ``'-'`` is carried as is and removed later by the bar filters.
 
-    Rather than a window over each whole ISIN, rows are numbered within (ISIN, month) slices
-    (``positions_within``) and matched to their successor by an equi-join on (ISIN, position),
-    whose keys are unique per row; an ISIN with a very long history never lands in one task.
+    Rather than a window over each whole ISIN, rows are split into (ISIN, month) slices: the
+    next open inside a slice comes from a window over the slice, and the last row of a slice
+    takes the first open of the ISIN's next non-empty slice, found in a table with one row per
+    slice. An ISIN with a very long history therefore never lands in one task, and the only
+    shuffle of listing rows is the slice window's.
     """
     month = F.trunc(F.to_date("date"), "month")
-    numbered = positions_within(listings, "isin", listing_order(listings), month, null_slices_first=False)
-    successors = numbered.select(
-        F.col("isin").alias("__nisin"), (F.col("__pos") - F.lit(1)).alias("__npos"), F.col("open").alias("close")
+    sliced = listings.withColumns(
+        {
+            "__kv": F.coalesce(F.col("isin"), F.lit("")),
+            "__kn": F.col("isin").isNull(),
+            "__sv": F.coalesce(month, F.lit("1970-01-01").cast("date")),
+            "__sn": month.isNull(),
+        }
     )
-    on = numbered["isin"].eqNullSafe(successors["__nisin"]) & (numbered["__pos"] == successors["__npos"])
-    return numbered.join(successors, on, "left").drop("__nisin", "__npos", "__pos")
+    parts = ["__kv", "__kn", "__sv", "__sn"]
+    within = Window.partitionBy(*parts).orderBy(*listing_order(listings))
+    stepped = sliced.withColumns(
+        {
+            "__next": F.lead("open").over(within),
+            "__last": F.lead(F.lit(True)).over(within).isNull(),
+            "__first": F.row_number().over(within) == F.lit(1),
+        }
+    )
+    # Null months sort last, like the null dates they come from.
+    later = Window.partitionBy("__kv", "__kn").orderBy(F.col("__sn").asc(), F.col("__sv").asc())
+    handover = (
+        stepped.where(F.col("__first"))
+        .select(*parts, F.col("open").alias("__first_open"))
+        .withColumn("__carry", F.lead("__first_open").over(later))
+        .select(*parts, "__carry")
+    )
+    joined = stepped.join(handover, parts, "left")
+    close = F.when(F.col("__last"), F.col("__carry")).otherwise(F.col("__next"))
+    return joined.withColumn("close", close).drop(*parts, "__next", "__last", "__first", "__carry")
 
 
 def prices_as_numbers(listings: DataFrame) -> DataFrame:
