@@ -99,3 +99,14 @@ def test_correlation_is_symmetric(spark, small):
 def test_dense_ids_have_no_gaps(spark, small):
     ids = [r.id for r in jobs.dense_company_ids(spark, small).collect()]
     assert sorted(ids) == list(range(len(ids)))
+
+
+def test_small_buckets_split_hot_companies_without_changing_results(spark, small):
+    # The company present at every capture time spans many 50-row buckets here.
+    whole = _rows(jobs.moving_stddev(spark, small))
+    spark.conf.set("quotelake.rolling.bucketRows", "50")
+    try:
+        split = _rows(jobs.moving_stddev(spark, small))
+    finally:
+        spark.conf.unset("quotelake.rolling.bucketRows")
+    assert split == whole
