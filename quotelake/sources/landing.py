@@ -14,8 +14,9 @@ pandas frame whose capture time is only in the file name) and one file per listi
 - A file with an unsupported extension or a decoding error becomes a reject row
   ``(path, reason)`` and the others still load.
 
-Executors open snapshot and spreadsheet files by path, so these readers need storage that the
-executors can open directly (a local or network file system).
+Executors open snapshot files by path (Hadoop paths cannot hold the colons of their names):
+local and mounted paths directly, other storage schemes through Arrow's file systems.
+Spreadsheets are read through Spark's ``binaryFile`` source.
 """
 
 from __future__ import annotations
@@ -50,6 +51,17 @@ def _local_path(path: str) -> str:
     return unquote(path[len("file:"):]) if path.startswith("file:") else path
 
 
+def _open_landed(path: str):
+    """Open a landed file for reading: local and mounted paths directly, other schemes
+    (``s3://``, ``hdfs://``, ...) through Arrow's file systems."""
+    if path.startswith("file:") or "://" not in path:
+        return open(_local_path(path), "rb")
+    from pyarrow import fs
+
+    filesystem, inner = fs.FileSystem.from_uri(path)
+    return filesystem.open_input_stream(inner)
+
+
 def _base_name(path_col):
     return F.element_at(F.split(path_col, "/"), -1)
 
@@ -87,7 +99,7 @@ def _decode_snapshot_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataF
     for files in batches:
         for path, directory, file_name in zip(files["path"], files["directory"], files["file_name"]):
             try:
-                with open(_local_path(path), "rb") as handle:
+                with _open_landed(path) as handle:
                     frame = pickle.load(handle)
                 frame = frame.reset_index(drop=True)
                 out = pd.DataFrame(
