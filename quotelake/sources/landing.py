@@ -224,22 +224,32 @@ def _decode_listing_sheets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataF
                 yield pd.DataFrame([{**{c: None for c in columns}, "path": path, "file_name": file_name, "__error": f"{type(exc).__name__}: {exc}"[:500]}])
 
 
-def read_listing_sheets(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Decode the first sheet of each XLSX listing file; returns ``(rows, rejects)``."""
-    if not paths:
-        return spark.createDataFrame([], LISTINGS), spark.createDataFrame([], REJECTS)
-    files = spark.read.format("binaryFile").load(paths).select("path", "content")
+# File-name globs of the two listing formats (extension in any letter case).
+CSV_GLOB = "*.[cC][sS][vV]"
+XLSX_GLOB = "*.[xX][lL][sS][xX]"
+
+
+def _landed_with(spark: SparkSession, root: str, glob: str) -> DataFrame:
+    return (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", glob)
+        .load(root)
+    )
+
+
+def read_listing_sheets(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Decode the first sheet of each XLSX listing file under ``root``; ``(rows, rejects)``."""
+    files = _landed_with(spark, root, XLSX_GLOB).select("path", "content")
     decoded = files.mapInPandas(_decode_listing_sheets, _DECODED_LISTINGS)
     rows = decoded.where(F.col("__error").isNull()).select(*[f.name for f in LISTINGS.fields])
     rejects = decoded.where(F.col("__error").isNotNull()).select("path", F.col("__error").alias("reason"))
     return rows, rejects
 
 
-def listing_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """``path, header``: the first line of each text listing file (its raw header)."""
-    if not paths:
-        return spark.createDataFrame([], "path string, header string")
-    text = spark.read.format("binaryFile").load(paths).select("path", F.decode("content", "UTF-8").alias("text"))
+def listing_headers(spark: SparkSession, root: str) -> DataFrame:
+    """``path, header``: the first line of each text listing file under ``root``."""
+    text = _landed_with(spark, root, CSV_GLOB).select("path", F.decode("content", "UTF-8").alias("text"))
     first = F.substring_index(F.col("text"), "\n", 1)
     return text.select("path", F.regexp_replace(first, "\r$", "").alias("header"))
 
@@ -283,24 +293,21 @@ def read_listing_files(spark: SparkSession, root: str) -> tuple[DataFrame, DataF
 
     Files ending ``.csv`` (any case) are read as tab-separated text, ``.xlsx`` as spreadsheets;
     any other extension, an empty text file or an undecodable spreadsheet becomes a reject
-    ``(path, reason)`` and loading goes on.
+    ``(path, reason)`` and loading goes on. Files are selected by name globs, so only the
+    header layouts of the text files are gathered on the driver.
     """
-    files = landed_files(spark, root).select("path", "file_name")
-    kind = (
-        F.when(F.lower("file_name").endswith(".csv"), F.lit("csv"))
-        .when(F.lower("file_name").endswith(".xlsx"), F.lit("xlsx"))
-        .otherwise(F.lit("unsupported"))
+    lowered = F.lower("file_name")
+    unsupported = (
+        landed_files(spark, root)
+        .where(~(lowered.endswith(".csv") | lowered.endswith(".xlsx")))
+        .select("path", F.lit("unsupported extension").alias("reason"))
     )
-    listed = files.select("path", kind.alias("kind")).collect()
-    csv_paths = [r.path for r in listed if r.kind == "csv"]
-    xlsx_paths = [r.path for r in listed if r.kind == "xlsx"]
-    unsupported = [(r.path, "unsupported extension") for r in listed if r.kind == "unsupported"]
-    headers = listing_headers(spark, csv_paths)
+    headers = listing_headers(spark, root)
     empty = headers.where(F.col("header").isNull() | (F.col("header") == "")).select(
         "path", F.lit("no header line").alias("reason")
     )
     tsv_rows = read_listing_tsv(spark, headers.where(F.col("header") != ""))
-    sheet_rows, sheet_rejects = read_listing_sheets(spark, xlsx_paths)
+    sheet_rows, sheet_rejects = read_listing_sheets(spark, root)
     rows = tsv_rows.unionByName(sheet_rows)
-    rejects = spark.createDataFrame(unsupported, REJECTS).unionByName(empty).unionByName(sheet_rejects)
+    rejects = unsupported.unionByName(empty).unionByName(sheet_rejects)
     return rows, rejects
