@@ -1,4 +1,4 @@
-"""Number readers against plain-Python statements of the same rules, on random texts."""
+"""Readers, capture times and id order against plain-Python statements of the same rules, on random inputs."""
 
 import random
 import re
@@ -86,3 +86,17 @@ def test_capture_times_match_their_rule(spark):
     df = spark.createDataFrame([(n,) for n in names], "n string")
     for r in df.select("n", capture_time("n").alias("d")).collect():
         assert r.d == capture(r.n), r.n
+
+
+def test_dense_ids_follow_code_point_order_with_nulls_last(spark):
+    from quotelake.operators.matching import IDENTITY_ORDER, dense_company_ids
+
+    rng = random.Random(3)
+    # Made-up identities: short texts with accents and nulls, some repeated.
+    pool = [None, "", "A", "a", "Ab", "É", "e", "Z", "zz", "1_X", "ÿ"]
+    rows = [tuple(rng.choice(pool) for _ in IDENTITY_ORDER) for _ in range(300)]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in IDENTITY_ORDER))
+    got = [tuple(r[c] for c in IDENTITY_ORDER) for r in dense_company_ids(df).orderBy("id").collect()]
+    ids = sorted(r.id for r in dense_company_ids(df).collect())
+    assert ids == list(range(len(rows)))
+    assert got == sorted(rows, key=lambda t: tuple((v is None, v or "") for v in t))
