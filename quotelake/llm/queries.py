@@ -7,11 +7,24 @@ small enough to compare: ids, counts, and checksums of texts, token ids and span
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm import decontamination, exact_dedup, language, near_dedup, packing
+from quotelake.llm import (
+    decontamination,
+    exact_dedup,
+    language,
+    main_text,
+    near_dedup,
+    packing,
+    passage_dedup,
+    quality,
+    secrets,
+    sharding,
+)
+from quotelake.llm.shared import shared_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -58,3 +71,37 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(items.cast("binary"), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"),
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document are in repeated passages, and a digest of the others."""
+    clean = passage_dedup.without_repeated_passages(_table(spark, folder, "documents"))
+    return clean.withColumn("kept_sha256", F.sha2(F.col("clean_text").cast("binary"), 256)).drop("clean_text")
+
+
+def document_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected grade of every document, and which are probably good and not toxic."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    grades = labels.select("doc_id", quality.grade_of(F.col("quality"), F.col("toxic")).alias("grade"))
+    return quality.expected_grades(docs, quality.train_quality_model(docs, grades), least_grade=2)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page, and its length."""
+    texts = main_text.page_texts(_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts for each kind, and all places as text and digest."""
+    ledger = f"{shared_folder(spark)}/secret-ledger/{uuid.uuid4().hex}"
+    found = secrets.scan_versions(_table(spark, folder, "documents"), ledger)
+    places = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    digest = F.sha2(places.cast("binary"), 256).alias("base_sha256")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), digest, places.alias("spans"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """A shard of at most 32 MiB of text for every document."""
+    return sharding.shards(_table(spark, folder, "documents"), max_bytes=32 << 20)
