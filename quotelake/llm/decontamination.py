@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.shared import settle, text_column
+from quotelake.llm.shared import rows_with_ids, settle, text_column
 from quotelake.llm.words import window_hashes
 
 _SPANS = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))
@@ -144,5 +144,4 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
 
     Rows with a null ``doc_id`` are dropped only if one of them is hit.
     """
-    hit = benchmark_hits(docs, benchmark, **options).where(F.size("item_ids") > 0).select(F.col("doc_id").alias("__id"))
-    return docs.join(hit.distinct(), F.col("doc_id").eqNullSafe(F.col("__id")), "left_anti")
+    return rows_with_ids(docs, benchmark_hits(docs, benchmark, **options).where(F.size("item_ids") > 0), "left_anti")

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.llm.shared import settle, text_column
+from quotelake.llm.shared import settle, text_column, unused_name
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _FILTER = "section long, quotients binary, runs binary, remainders binary, counts binary"
@@ -149,9 +149,10 @@ def exact_copies(docs: DataFrame, rows_per_section: int = 1 << 17) -> DataFrame:
 
 def without_copies(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns unchanged."""
-    kept = exact_copies(docs, **options).where("kept").select(F.col("doc_id").alias("__id"), F.col("digest").alias("__digest"))
-    keyed = docs.withColumn("__own", F.unhex(F.sha2(folded(F.col("text")).cast("binary"), 256)))
-    joined = keyed.join(kept, (F.col("__own") == F.col("__digest")) & F.col("doc_id").eqNullSafe(F.col("__id")), "left_semi")
-    # Rows that repeat with the same id and text are in one partition by now.
-    first = F.row_number().over(Window.partitionBy("__own", "doc_id").orderBy(F.lit(0)))
-    return joined.withColumn("__first", first).where("__first = 1").select(*docs.columns)
+    kept = exact_copies(docs, **options).where("kept").select("doc_id", "digest")
+    own, place = unused_name(docs, "own_digest"), unused_name(docs, "place")
+    keyed = docs.withColumn(own, F.unhex(F.sha2(folded(F.col("text")).cast("binary"), 256)))
+    same = (keyed[own] == kept["digest"]) & keyed["doc_id"].eqNullSafe(kept["doc_id"])
+    # Rows that repeat with the same id and text are in one partition after the join.
+    first = F.row_number().over(Window.partitionBy(own, "doc_id").orderBy(F.lit(0)))
+    return keyed.join(kept, same, "left_semi").withColumn(place, first).where(F.col(place) == 1).select(*docs.columns)

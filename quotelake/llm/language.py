@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.shared import slices, text_column
+from quotelake.llm.shared import rows_with_ids, slices, text_column
 from quotelake.llm.words import text_bytes
 
 UNKNOWN = "und"
@@ -180,5 +180,4 @@ def with_known_language(docs: DataFrame, model: ByteLanguageModel, least_score:
     A ``doc_id`` that several rows carry stays with all of them if one of them has a language.
     """
     known = languages(docs, model).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score))
-    known = known.select(F.col("doc_id").alias("__id")).distinct()
-    return docs.join(known, F.col("doc_id").eqNullSafe(F.col("__id")), "left_semi")
+    return rows_with_ids(docs, known)

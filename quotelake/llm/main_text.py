@@ -31,6 +31,10 @@ _PART = re.compile(
 )
 
 
+# A tag that the page ends in.
+_CUT_TAG = re.compile(r"</?[a-zA-Z][^<>]*\Z")
+
+
 class _Page(HTMLParser):
     """Items of a page: (tag or "", text, whether it can be main text, whether it lies in a marked main part)."""
 
@@ -38,7 +42,7 @@ class _Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.items: list[tuple[str, str, bool, bool]] = []
         self.open: list[tuple[str, bool, bool]] = []
-        self.feed(html)
+        self.feed(_CUT_TAG.sub("", html))
         self.close()
 
     def _inside(self) -> tuple[bool, bool]:

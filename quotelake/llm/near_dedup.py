@@ -15,11 +15,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.llm.components import components
-from quotelake.llm.shared import settle, slices, text_column
+from quotelake.llm.shared import rows_with_ids, settle, slices, text_column
 from quotelake.llm.words import mixed, window_hashes, words_of
 
 _RING_A, _RING_B = np.uint32(0x85EBCA6B), np.uint32(0xC2B2AE35)
@@ -123,10 +123,6 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long")
 
 
-def _known(column: str) -> Column:
-    return F.coalesce(F.col(column).cast("long"), F.lit(-(1 << 63)))
-
-
 def _linked_sets(members: DataFrame, sets: DataFrame, percent: int, step: int = 32) -> DataFrame:
     """``node`` and ``root`` of all sets that verified links join.
 
@@ -185,8 +181,8 @@ def near_duplicates(
     groups = settle(groups.where("low < high").select("band"))
     members = settle(members.join(groups, "band", "left_semi").distinct())
     least = settle(signed.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("least")))
-    wanted = least.join(members.select("set_id").distinct(), "set_id", "left_semi").select(_known("least").alias("__id"))
-    sets = _whole_sets(docs.join(wanted, _known("doc_id") == F.col("__id"), "left_semi"), shingle_words)
+    wanted = least.join(members.select("set_id").distinct(), "set_id", "left_semi").select(F.col("least").alias("doc_id"))
+    sets = _whole_sets(rows_with_ids(docs.select("doc_id", "text"), wanted), shingle_words)
     roots = _linked_sets(members, settle(sets.dropDuplicates(["set_id"])), percent)
 
     top = F.coalesce("root", "set_id").alias("root")
@@ -207,5 +203,4 @@ def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
 
     A ``doc_id`` that several rows carry stays with all of them if one of them is kept.
     """
-    kept = near_duplicates(docs, **options).where("kept").select(_known("doc_id").alias("__id")).distinct()
-    return docs.join(kept, _known("doc_id") == F.col("__id"), "left_semi")
+    return rows_with_ids(docs, near_duplicates(docs, **options).where("kept"))

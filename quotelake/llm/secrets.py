@@ -8,6 +8,8 @@ paths that hold the content. Only DataFrame functions are used.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -96,7 +98,7 @@ def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
     seen = read_ledger(spark, ledger).where(F.col("rules") == rules_version).select("blob")
     unseen = named.select("blob", "text").join(seen, "blob", "left_anti")
     # Contents without any match need no sorting or positions.
-    matching = unseen.where(F.greatest(*(F.col("text").rlike(r.pattern) for r in rules))).dropDuplicates(["blob"])
+    matching = unseen.where(reduce(or_, (F.col("text").rlike(r.pattern) for r in rules))).dropDuplicates(["blob"])
     found = unseen.select("blob").distinct().join(findings(matching, rules), "blob", "left")
     spans = F.coalesce("spans", F.array().cast("array<struct<start:long,rank:int,end:long,kind:string>>"))
     found.select("blob", F.lit(rules_version).alias("rules"), spans.alias("spans")).write.mode("append").parquet(ledger)

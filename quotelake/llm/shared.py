@@ -8,6 +8,7 @@ import uuid
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,6 +32,23 @@ def settle(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it in any letter case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def rows_with_ids(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """``docs`` whose ``doc_id`` is (or, with ``left_anti``, is not) in column ``doc_id`` of ``ids``.
+
+    Nulls match nulls, and no other column of ``docs`` matters.
+    """
+    wanted = ids.select(F.col("doc_id").alias("wanted_id")).distinct()
+    return docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["wanted_id"]), how)
+
+
 def text_column(batch: pa.RecordBatch, name: str) -> pa.Array:
     """A string column with nulls read as empty texts."""
     return pc.fill_null(batch.column(name), "")
