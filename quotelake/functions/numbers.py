@@ -41,7 +41,7 @@ def decimal_comma_number(text: Column | str) -> Column:
     """
     t = F.regexp_replace(F.translate(as_column(text), ",", "."), " ", "")
     missing = (t == F.lit("-")) | (F.lower(t) == F.lit("nan")) | (t == F.lit(""))
-    whole = t.rlike("^" + WHOLE_NUMBER_PATTERN + "$")
+    whole = t.rlike("^" + WHOLE_NUMBER_PATTERN + r"\z")
     return F.when(~missing & whole, t.try_cast("double"))
 
 

@@ -106,16 +106,13 @@ def price_pivot(stocks: DataFrame, ids, start: Day, end: Day) -> DataFrame:
     With an explicit id list the columns follow it, and an id with no rows still gets a column
     of nulls. ``ids=None`` pivots every company present in the range, in ascending id order;
     their ids are gathered first (one row per company), as any pivot needs its column list.
+    No number of companies is refused.
     Prices are averaged per (date, cid) before the pivot, with map-side partial aggregation.
     """
     kept = select_range(stocks, ids, start, end).where(F.col("date").isNotNull())
     averaged = kept.groupBy("date", "cid").agg(F.avg("value").alias("value"))
-    limit = int(stocks.sparkSession.conf.get("spark.sql.pivotMaxValues", "10000"))
     if ids is None:
-        # One more than the limit is enough to know the pivot would be too wide.
-        ids = [r[0] for r in averaged.select("cid").distinct().orderBy("cid").limit(limit + 1).collect()]
-    if len(ids) > limit:
-        raise ValueError(f"a pivot over more than {limit} companies is too wide; choose the ids")
+        ids = [r[0] for r in averaged.select("cid").distinct().orderBy("cid").collect()]
     names = [f"c{int(i)}" for i in ids]
     labelled = averaged.withColumn("__c", F.concat(F.lit("c"), F.col("cid").cast("string")))
     return labelled.groupBy("date").pivot("__c", names).agg(F.first("value"))

@@ -37,10 +37,10 @@ from quotelake.sources import snapshots as snapshot_sources
 from quotelake.sources.markets import market_dimension as typed_markets
 from quotelake.sources.tables import TableFolder
 
-# Whole-data defaults: every company and a range wider than any stored date.
+# Whole-data defaults: every company and all days that a date can be written for.
 ALL_COMPANIES = None
-FIRST_DAY = "1900-01-01"
-LAST_DAY = "2100-01-01"
+FIRST_DAY = "0001-01-01"
+LAST_DAY = "9999-12-31"
 
 # Default landing root of snapshot files in the manifest: a snapshot row of folder d and file
 # f belongs to the manifest path <root>/<d>/<f>.
@@ -448,8 +448,8 @@ def zoom_range(
     ids=ALL_COMPANIES,
     current_start=FIRST_DAY,
     current_end=LAST_DAY,
-    zoom_start: str | None = "1900-01-01 10:15:30.25",
-    zoom_end: str | None = "2100-01-01",
+    zoom_start: str | None = "0001-01-01 10:15:30.25",
+    zoom_end: str | None = "9999-12-31",
 ) -> DataFrame:
     """Ticks over a zoomed range cut to calendar days, or the current range if a zoom bound is
     missing or invalid."""
@@ -489,11 +489,15 @@ def price_view(
     start=FIRST_DAY,
     end=LAST_DAY,
     candles: bool = False,
-    bands: bool = False,
-) -> DataFrame:
-    """The series of one chart request (see ``quotelake.plans.views``)."""
+    part: str = "series",
+) -> DataFrame | None:
+    """One part of a chart request: its ``series``, ``bands`` or ``correlation``, or None if the
+    request has no such part (see ``quotelake.plans.views``). Only that part is built."""
     t = _tables(spark, root)
-    return views.price_view(t("stocks"), t("daystocks"), ids, start, end, candles, bands).series
+    if part not in ("series", "bands", "correlation"):
+        raise ValueError(f"a chart request has no part {part!r}")
+    wanted = {"bands": part == "bands", "correlation": part == "correlation"}
+    return getattr(views.price_view(t("stocks"), t("daystocks"), ids, start, end, candles, **wanted), part)
 
 
 # ---------------------------------------------------------------------------------------------

@@ -385,7 +385,7 @@ MARKET_DIMENSION_SQL = "SELECT id, name, alias, boursorama, sws, euronext FROM m
 
 # --- series, windows, chart views ---------------------------------------------------------------
 
-_ALL_RANGE = "date >= TIMESTAMP '1900-01-01 00:00:00' AND date <= TIMESTAMP '2100-01-01 00:00:00'"
+_ALL_RANGE = "date >= TIMESTAMP '0001-01-01 00:00:00' AND date <= TIMESTAMP '9999-12-31 00:00:00'"
 
 SELECT_RANGE_SQL = f"SELECT * FROM stocks WHERE {_ALL_RANGE}"
 
@@ -477,7 +477,7 @@ FROM s
 
 ZOOM_RANGE_SQL = """
 SELECT date, cid, value FROM stocks
-WHERE date >= TIMESTAMP '1900-01-01 00:00:00' AND date <= TIMESTAMP '2100-01-01 00:00:00'
+WHERE date >= TIMESTAMP '0001-01-01 00:00:00' AND date <= TIMESTAMP '9999-12-31 00:00:00'
 ORDER BY date
 """
 
@@ -510,7 +510,7 @@ GROUP BY c.name, s.cid, strftime(s.date, '%Y-%m')
 PARAMETERIZED_SQL_SQL = """
 SELECT d.date, d.cid, c.mid, d.open, d.close, d.volume
 FROM daystocks d LEFT JOIN companies c ON d.cid = c.id
-WHERE d.date BETWEEN TIMESTAMP '1900-01-01' AND TIMESTAMP '2100-01-01'
+WHERE d.date BETWEEN TIMESTAMP '0001-01-01' AND TIMESTAMP '9999-12-31'
 """
 
 TABLE_WRITE_SQL = "SELECT * FROM stocks UNION ALL SELECT * FROM stocks"

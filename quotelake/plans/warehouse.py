@@ -151,13 +151,16 @@ class Warehouse:
         return 0 if latest is None else int(latest) + 1
 
     def record_loaded(self, paths: DataFrame, batch_id: int) -> None:
-        """Append ledger rows ``name, batch_id, loaded_at`` for the given ``path`` rows."""
+        """Append ledger rows ``name, batch_id, loaded_at`` for the given ``path`` rows.
+
+        They are one file, so a stop during the write leaves all of them or none.
+        """
         entries = paths.select(
             F.col("path").alias("name"),
             F.lit(batch_id).cast("long").alias("batch_id"),
             F.localtimestamp().alias("loaded_at"),
         )
-        table_write(entries, self.path("loaded_files"), mode="append")
+        table_write(entries.repartition(1), self.path("loaded_files"), mode="append")
 
 
 def full_load(

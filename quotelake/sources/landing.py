@@ -116,7 +116,7 @@ def _decode_snapshot_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataF
                 out["__error"] = None
                 yield out
             except Exception as exc:  # one bad file must not stop the load
-                yield pd.DataFrame([{**{c: None for c in columns}, "directory": directory, "file_name": file_name, "__error": f"{type(exc).__name__}: {exc}"[:500]}])
+                yield pd.DataFrame([{**{c: None for c in columns}, "directory": directory, "file_name": file_name, "__error": f"{type(exc).__name__}: {exc}"}])
 
 
 def read_snapshot_files(manifest: DataFrame, trusted: bool = False, partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
@@ -221,7 +221,7 @@ def _decode_listing_sheets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataF
                 out["__error"] = None
                 yield out
             except Exception as exc:  # a corrupt spreadsheet is rejected, the rest still load
-                yield pd.DataFrame([{**{c: None for c in columns}, "path": path, "file_name": file_name, "__error": f"{type(exc).__name__}: {exc}"[:500]}])
+                yield pd.DataFrame([{**{c: None for c in columns}, "path": path, "file_name": file_name, "__error": f"{type(exc).__name__}: {exc}"}])
 
 
 # File-name globs of the two listing formats (extension in any letter case).

@@ -2,7 +2,8 @@
 
 Snapshot files landing in a folder are read as a stream with the declared snapshot schema.
 Each micro-batch is cleaned, keyed by the stored company dimension and written to its own
-``load=<batch>`` folder of the ticks table with overwrite. The stream's checkpoint records which
+``load=<-1 - batch>`` folder of the ticks table with overwrite; full and incremental loads own the
+folders from 0 up. The stream's checkpoint records which
 files each batch took, and a batch replayed after a restart rewrites the same folder, so every
 landed file ends up in the ticks exactly once whatever the arrival order or batch sizes.
 """
@@ -12,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from quotelake.operators.files import snapshot_path
 from quotelake.plans.feeds import clean_snapshots
 from quotelake.plans.model import build_stocks
-from quotelake.plans.warehouse import partitioned_write, read_partitioned
+from quotelake.plans.warehouse import Warehouse, partitioned_write, read_partitioned
 from quotelake.schemas import SNAPSHOTS, STOCKS
 
 
@@ -36,16 +38,23 @@ def start_tick_ingest(
     max_files_per_trigger: int = 100,
     available_now: bool = False,
     processing_time: str = "1 minute",
+    ledger: Warehouse | None = None,
+    intraday_root: str = "",
 ) -> StreamingQuery:
     """Start ingesting landed snapshot files into the ticks table at ``stocks_path``.
 
     ``available_now`` processes every file present, in as many micro-batches as the file cap
-    requires, and stops; otherwise the query polls every ``processing_time``.
+    requires, and stops; otherwise the query polls every ``processing_time``. With ``ledger``, the
+    files of each batch are recorded there as paths under ``intraday_root``, so that incremental
+    loads of that warehouse skip them.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         ticks = build_stocks(clean_snapshots(batch), companies)
-        partitioned_write(ticks, f"{stocks_path}/load={batch_id}", mode="overwrite")
+        load = -1 - batch_id
+        partitioned_write(ticks, f"{stocks_path}/load={load}", mode="overwrite")
+        if ledger is not None:
+            ledger.record_loaded(batch.select(snapshot_path(intraday_root).alias("path")).distinct(), load)
 
     writer = (
         snapshot_stream(spark, landing_path, max_files_per_trigger)

@@ -198,3 +198,37 @@ def test_rolling_with_long_runs_of_copies(spark):
     expected = [None if pd.isna(v) else v for _, v in ordered]
     assert len(got) == len(expected)
     assert got == pytest.approx(expected, nan_ok=True)
+
+
+def test_correlation_of_high_prices_with_small_moves(spark):
+    import datetime as dt
+
+    import numpy as np
+
+    from quotelake.operators.correlation import correlation_matrix
+    from quotelake.schemas import STOCKS
+
+    moves = np.random.default_rng(3).normal(0, 0.01, (2, 50))
+    moves[1] += moves[0]
+    day = dt.datetime(1850, 1, 4)
+    rows = [(day + dt.timedelta(minutes=t), c, float(400_000 + moves[c, t]), 1.0) for c in (0, 1) for t in range(50)]
+    found = correlation_matrix(spark.createDataFrame(rows, STOCKS), None, "0001-01-01", "9999-12-31").collect()
+    prices = np.array([[r[2] for r in rows if r[1] == c] for c in (0, 1)])
+    want = np.corrcoef(prices - 400_000)
+    assert len(found) == 4
+    assert all(abs(r["corr"] - want[r.cid_a, r.cid_b]) < 1e-6 for r in found)
+
+
+def test_pivot_wider_than_sparks_own_limit(spark):
+    import datetime as dt
+
+    from quotelake.operators.series import price_pivot
+    from quotelake.schemas import STOCKS
+
+    stocks = spark.createDataFrame([(dt.datetime(1850, 1, 4), c, float(c), 1.0) for c in range(5)], STOCKS)
+    spark.conf.set("spark.sql.pivotMaxValues", "3")
+    try:
+        row = price_pivot(stocks, None, "0001-01-01", "9999-12-31").first()
+    finally:
+        spark.conf.unset("spark.sql.pivotMaxValues")
+    assert [row[f"c{c}"] for c in range(5)] == [0.0, 1.0, 2.0, 3.0, 4.0]

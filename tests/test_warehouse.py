@@ -137,3 +137,25 @@ def test_streaming_ingest_is_exactly_once(spark):
     q.awaitTermination()
     got = sorted((r.cid, r.value) for r in read_ingested(spark, os.path.join(base, "stocks")).collect())
     assert got == [(0, 10.0), (1, 1234.5), (2, None)]
+
+
+def test_stream_into_a_loaded_warehouse_keeps_its_ticks(spark):
+    from quotelake.streaming.ingest import start_tick_ingest
+
+    base = _scratch()
+    wh = Warehouse(spark, os.path.join(base, "warehouse"))
+    snaps = fixtures.snapshots(spark)
+    full_load(spark, snaps, fixtures.listings(spark), market_dimension(spark), wh.root, ROOT)
+    before = wh.read("stocks").count()
+    late = [("2020-01", "snap 2020-01-03 09:00:00.250000.pkl", "1rPAAA", "ALPHA", "10.5", 50.0)]
+    streamed = spark.createDataFrame(late, SNAPSHOTS)
+    streamed.write.parquet(os.path.join(base, "landing"))
+    query = start_tick_ingest(
+        spark, os.path.join(base, "landing"), wh.read("companies"), wh.path("stocks"), os.path.join(base, "cp"),
+        available_now=True, ledger=wh, intraday_root=ROOT,
+    )
+    query.awaitTermination()
+    assert wh.read("stocks").count() == before + 1
+    everything = snaps.unionByName(streamed)
+    assert incremental_tick_load(spark, everything, _manifest(spark, everything), wh.root, ROOT).count() == 0
+    assert wh.read("stocks").count() == before + 1
