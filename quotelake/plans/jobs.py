@@ -7,8 +7,6 @@ Parameters default to the whole data: every company and a date range covering ev
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -538,7 +536,7 @@ def parameterized_sql(
 ) -> DataFrame:
     """SQL with bound arguments over the warehouse tables (by default bars between two dates with
     their market)."""
-    bound = args or {"start": dt.date.fromisoformat(FIRST_DAY), "end": dt.date.fromisoformat(LAST_DAY)}
+    bound = args or {"start": FIRST_DAY, "end": LAST_DAY}
     return warehouse.parameterized_sql(spark, _warehouse_views(spark, root), text, bound)
 
 
