@@ -3,9 +3,9 @@
 One permutation scatters the shingles of a document on a ring, and a second one, shifted by one
 place more for each coordinate, orders them: the least value under each shift is a coordinate
 of the signature. Documents that agree on all coordinates of a band become candidates, and an
-exact Jaccard similarity of their full sets decides. In each round a candidate group compares
-its members with one pivot only, and only groups that verified links have not yet joined into
-one component go on, so a large group of copies costs comparisons in proportion to its size.
+exact Jaccard similarity of their full sets decides. A candidate group first compares its members
+with one pivot only. What this leaves apart is compared with those members that share enough of
+their differences from the pivot, so a large group of copies never compares all its pairs.
 """
 
 from __future__ import annotations
@@ -123,41 +123,90 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long")
 
 
-def _linked_sets(members: DataFrame, sets: DataFrame, percent: int, step: int = 32) -> DataFrame:
+def _differences(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """``groups`` with the shingles that only one of ``set_id`` and ``pivot`` has, and both sizes."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, pivot = ([np.frombuffer(v.as_buffer(), np.int64) for v in batch.column(c)] for c in ("own", "other"))
+            found = [np.setxor1d(x, p, assume_unique=True) for x, p in zip(own, pivot)]
+            columns = {c: batch.column(c) for c in ("pivot", "set_id", "root", "apart")}
+            columns |= {"n_own": pa.array(map(len, own), pa.int64()), "n_pivot": pa.array(map(len, pivot), pa.int64())}
+            yield pa.RecordBatch.from_pydict(columns | {"shingles": pa.array(found, pa.list_(pa.int64()))})
+
+    own = sets.select("set_id", F.col("shingles").alias("own"))
+    other = sets.select(F.col("set_id").alias("pivot"), F.col("shingles").alias("other"))
+    kinds = "pivot long, set_id long, root long, apart boolean, n_own long, n_pivot long, shingles array<long>"
+    rows = groups.join(own, "set_id").join(other, "pivot")
+    return rows.select("pivot", "set_id", "root", "apart", "own", "other").mapInArrow(compare, kinds)
+
+
+def _pairs_by_difference(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) that can be similar though their group's pivot does not link them.
+
+    With D(x) for the shingles that differ between x and the pivot p, two sets are similar if and
+    only if 2 * |D(x) & D(y)| >= e(x) + e(y), where e(x) = |D(x)| - r * |x| and
+    r = (100 - percent) / (100 + percent). No e is below e(p) = -r * |p|, and e(x) exceeds r * |p|
+    if p is not similar to x. So x and y must share a known number of differences, and of two
+    sets that share k elements, the rarest common one is among all but the last k - 1 of each,
+    ordered by how many sets have them. Differences that no other set has never count.
+    """
+    both, less = 100 + percent, 100 - percent
+    excess = both * F.size("shingles") - less * F.col("n_own")
+    # In units of 1 / (2 * both): what the most favourable partner leaves to be shared.
+    bound = F.when(F.col("apart"), excess - less * F.col("n_pivot")).otherwise(excess + less * F.col("n_pivot"))
+    needed = F.greatest(F.ceil(bound / (2 * both)), F.lit(1)).cast("int")
+    found = settle(_differences(groups, sets).withColumns({"excess": excess, "needed": needed}))
+    single = found.select("pivot", "set_id", "apart", F.explode("shingles").alias("shingle"))
+    common = single.groupBy("pivot", "shingle").agg(F.count(F.lit(1)).alias("n"), F.max("apart").alias("useful"))
+    common = settle(common.where("n > 1 and useful").drop("useful"))
+    ordered = F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("shared")
+    shared = single.join(common, ["pivot", "shingle"]).groupBy("pivot", "set_id").agg(ordered)
+    rows = found.drop("shingles").join(shared, ["pivot", "set_id"]).withColumn("n_shared", F.size("shared"))
+    first = F.slice("shared", F.lit(1), F.col("n_shared") - F.col("needed") + 1)
+    rows = rows.where("n_shared >= needed").withColumn("shingle", F.explode(first["shingle"]))
+    rows = settle(rows.select("pivot", "shingle", "set_id", "root", "apart", "excess", "n_shared"))
+    x, y = rows.where("apart").alias("x"), rows.alias("y")
+    enough = 2 * both * F.least("x.n_shared", "y.n_shared") >= F.col("x.excess") + F.col("y.excess")
+    met = x.join(y, ["pivot", "shingle"]).where((F.col("x.root") != F.col("y.root")) & enough)
+    return met.select(F.greatest("x.set_id", "y.set_id").alias("a"), F.least("x.set_id", "y.set_id").alias("b"))
+
+
+def _linked_sets(members: DataFrame, sets: DataFrame, percent: int, few: int = 8) -> DataFrame:
     """``node`` and ``root`` of all sets that verified links join.
 
-    ``members`` has the sets (``set_id``) of each candidate group (``band``). The first round
-    compares each group with its least set. Every later round takes about ``step`` times as
-    many pivots, chosen by hash, and compares them with the members that are still in another
-    component, until groups are in one component or all their members have been pivots.
+    ``members`` has the sets (``set_id``) of each candidate group (``band``). Each group is first
+    compared with its pivot, the member whose groups are the largest, which lies in the middle of
+    a group of copies. In groups that this leaves in several components, members of different
+    components are compared: all of them in groups of up to ``few`` sets, and in larger ones
+    those that share enough of their differences from the pivot to be similar at all.
     """
-    place = F.pmod(F.xxhash64("set_id"), F.lit(1 << 40)) / F.lit(float(1 << 40)) * F.col("size")
-    sizes = settle(members.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.min("set_id").alias("low")))
-    members = members.join(sizes, "band").withColumns({"place": place, "root": F.col("set_id")})
-    pivot = sizes.select("band", F.col("low").alias("b"), F.col("low").alias("root_b"))
-    pivots, roots = 1, None
-    while True:
-        pairs = members.join(pivot, "band").where("root <> root_b")
-        pairs = settle(pairs.select(F.greatest("set_id", "b").alias("a"), F.least("set_id", "b").alias("b")).distinct())
-        links = settle(_verified(pairs, sets, percent))
-        if roots is None:
-            roots = components(links)
-        else:
-            of = lambda name: roots.select(F.col("node").alias(name), F.col("root").alias(f"root_{name}"))
-            joined = links.join(of("a"), "a", "left").join(of("b"), "b", "left")
-            above = components(joined.select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b")))
-            top = above.select(F.col("node").alias("root"), F.col("root").alias("top"))
-            moved = roots.join(top, "root", "left").select("node", F.coalesce("top", "root").alias("root"))
-            roots = settle(moved.union(above).distinct())
-        members = members.drop("root").join(roots, F.col("set_id") == F.col("node"), "left")
-        members = settle(members.withColumn("root", F.coalesce("root", "set_id")).drop("node"))
-        split = members.groupBy("band").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r < s")
-        members = settle(members.where(F.col("size") > max(2, pivots)).join(settle(split.select("band")), "band", "left_semi"))
-        if members.isEmpty():
-            return roots
-        lower, pivots = pivots if pivots > 1 else 0, pivots * step
-        chosen = members.where((F.col("place") >= lower) & (F.col("place") < pivots))
-        pivot = settle(chosen.select("band", F.col("set_id").alias("b"), F.col("root").alias("root_b")))
+    members = members.join(settle(members.groupBy("band").agg(F.count(F.lit(1)).alias("size"))), "band")
+    weights = settle(members.groupBy("set_id").agg(F.sum("size").alias("weight")))
+    members = settle(members.join(weights, "set_id"))
+    pivots = members.groupBy("band").agg(F.max_by("set_id", F.struct("weight", "set_id")).alias("pivot"))
+    members = settle(members.join(settle(pivots), "band").drop("weight"))
+    pair = F.greatest("set_id", "pivot").alias("a"), F.least("set_id", "pivot").alias("b")
+    roots = components(settle(_verified(settle(members.where("set_id <> pivot").select(*pair).distinct()), sets, percent)))
+
+    of = lambda name: roots.select(F.col("node").alias(name), F.col("root").alias(f"root_{name}"))
+    members = members.join(of("set_id"), "set_id", "left").join(of("pivot"), "pivot", "left")
+    own, middle = F.coalesce("root_set_id", "set_id"), F.coalesce("root_pivot", "pivot")
+    members = settle(members.select("band", "size", "pivot", "set_id", own.alias("root"), (own != middle).alias("apart")))
+    split = settle(members.where("apart and size > 2").select("band").distinct())
+    members = settle(members.where("set_id <> pivot").join(split, "band", "left_semi"))
+    small = members.where(F.col("size") <= few).select("band", "set_id", "root")
+    x, y = small.alias("x"), small.alias("y")
+    close = x.join(y, "band").where("x.set_id > y.set_id and x.root <> y.root")
+    close = close.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
+    large = settle(members.where(F.col("size") > few).select("pivot", "set_id", "root", "apart").distinct())
+    pairs = settle(close.union(_pairs_by_difference(large, sets, percent)).distinct())
+
+    links = _verified(pairs, sets, percent).join(of("a"), "a", "left").join(of("b"), "b", "left")
+    above = components(settle(links.select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b"))))
+    top = above.select(F.col("node").alias("root"), F.col("root").alias("top"))
+    moved = roots.join(top, "root", "left").select("node", F.coalesce("top", "root").alias("root"))
+    return settle(moved.union(above).distinct())
 
 
 def near_duplicates(

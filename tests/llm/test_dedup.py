@@ -105,6 +105,27 @@ def test_near_duplicates_match_all_pairs(spark):
         assert (r.n_shingles, r.component_id, r.kept) == (sizes[r.doc_id], roots[r.doc_id], roots[r.doc_id] == r.doc_id)
 
 
+def test_large_groups_keep_links_far_from_their_middle(spark):
+    """Copies with own changes around one text; some are linked only to each other."""
+    rng = random.Random(11)
+    base = [f"w{i}" for i in range(60)]
+
+    def changed(words, count):
+        words = list(words)
+        for at in rng.sample(range(len(words)), count):
+            words[at] = rng.choice(["", f"n{rng.randrange(40)}", f"{words[at]} n{rng.randrange(40)}"])
+        return words
+
+    far = [changed(base, 7) for _ in range(12)]
+    texts = [" ".join(changed(base, rng.randrange(9))) for _ in range(60)]
+    texts += [" ".join(changed(words, n)) for words in far for n in (0, 1, 2)]
+    rng.shuffle(texts)
+    roots, _ = similar_components(texts, 2, 80)
+    rows = near_dedup.near_duplicates(documents(spark, texts), shingle_words=2).collect()
+    assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(roots))
+    assert 1 < len(set(roots)) < len(texts)
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_dedup.near_duplicates(documents(spark, ["a"]).limit(0)).collect() == []
 
