@@ -19,7 +19,7 @@ from quotelake.functions import (
     vendor_prefix,
     vendor_ticker,
 )
-from quotelake.operators import correlation, files, matching, rolling, series, summary
+from quotelake.operators import bars, correlation, files, matching, rolling, series, summary
 from quotelake.operators.audit import Audit
 from quotelake.operators.feed_cleaning import (
     coalesce_synonyms as fold_synonyms,
@@ -92,6 +92,14 @@ def build_companies(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def extend_companies(spark: SparkSession, root: str) -> DataFrame:
+    """The stored company dimension with all ids kept, plus companies that newly appear in the feeds."""
+    t = _tables(spark, root)
+    return model.extend_companies(
+        t("companies"), feeds.clean_snapshots(t("snapshots")), feeds.clean_listings(t("listings")), t("markets")
+    )
+
+
 def build_stocks(spark: SparkSession, root: str) -> DataFrame:
     """Ticks keyed by company id (matched on exact name, shared names fan out); unmatched rows are
     counted and dropped."""
@@ -425,6 +433,17 @@ def average_duplicate_ticks(spark: SparkSession, root: str) -> DataFrame:
     return series.average_duplicate_ticks(_tables(spark, root)("stocks"))
 
 
+def intraday_bars(spark: SparkSession, root: str, minutes: int = 30) -> DataFrame:
+    """Open, high, low, close bars of ``minutes`` from ticks, for ranges too short for daily bars."""
+    return bars.intraday_bars(_tables(spark, root)("stocks"), minutes)
+
+
+def feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per company and day: what each feed has, and how many ticks lie outside the daily bar."""
+    t = _tables(spark, root)
+    return bars.feed_reconciliation(t("stocks"), t("daystocks"))
+
+
 def price_pivot(spark: SparkSession, root: str, ids=ALL_COMPANIES, start=FIRST_DAY, end=LAST_DAY) -> DataFrame:
     """One row per capture time and one column per company with its mean price."""
     return series.price_pivot(_tables(spark, root)("stocks"), ids, start, end)

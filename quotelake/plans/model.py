@@ -27,7 +27,11 @@ def build_companies(clean_snaps: DataFrame, clean_lists: DataFrame, markets: Dat
     the sectors empty for every company.
     """
     matched = assign_market(match_companies(clean_snaps, clean_lists), markets)
-    numbered = dense_company_ids(matched)
+    return _as_companies(dense_company_ids(matched))
+
+
+def _as_companies(numbered: DataFrame) -> DataFrame:
+    """Numbered identities with a market, as rows of the company dimension."""
     return numbered.select(
         "id",
         "name",
@@ -43,6 +47,20 @@ def build_companies(clean_snaps: DataFrame, clean_lists: DataFrame, markets: Dat
     ).select(*COMPANY_COLUMNS)
 
 
+def extend_companies(companies: DataFrame, clean_snaps: DataFrame, clean_lists: DataFrame, markets: DataFrame) -> DataFrame:
+    """``companies`` unchanged, plus the feeds' companies whose exact name it does not have.
+
+    New ids follow the greatest stored one in the order of ``build_companies``. Extending the
+    result again from the same feeds adds nothing.
+    """
+    stored = companies.select("name").where("name is not null").distinct()
+    new = match_companies(clean_snaps, clean_lists).where("name is not null").join(stored, "name", "left_anti")
+    last = companies.agg(F.max("id")).first()[0]
+    numbered = dense_company_ids(assign_market(new, markets))
+    numbered = numbered.withColumn("id", F.col("id") + F.lit(-1 if last is None else last) + 1)
+    return companies.select(*COMPANY_COLUMNS).unionByName(_as_companies(numbered))
+
+
 def build_stocks(clean_snaps: DataFrame, companies: DataFrame, audit: Audit | None = None) -> DataFrame:
     """Ticks ``date, cid, value, volume`` keyed by company id, matched on exact name.
 

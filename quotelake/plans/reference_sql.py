@@ -557,3 +557,40 @@ FROM cs
 WHERE name IS NULL OR name NOT IN (SELECT name FROM companies WHERE name IS NOT NULL)
 GROUP BY name
 """
+
+EXTEND_COMPANIES_SQL = f"""
+{_BOTH_CLEAN}, matched AS ({_MATCHED}), firsts AS ({_FIRST_MARKETS})
+SELECT id, name, mid, symbol, isin, boursorama, euronext, pea, sector1, sector2, sector3 FROM companies
+UNION ALL
+SELECT (SELECT coalesce(max(id), -1) FROM companies) + row_number() OVER (ORDER BY {_IDENTITY_ORDER}), m.name,
+    coalesce(f.mid, -1), m.symbol, m.isin, m.boursorama, m.ticker, false, '', '', ''
+FROM matched m LEFT JOIN firsts f ON substring(m.boursorama, 1, 3) = f.prefix
+WHERE m.name IS NOT NULL AND m.name NOT IN (SELECT name FROM companies WHERE name IS NOT NULL)
+"""
+
+INTRADAY_BARS_SQL = """
+WITH prices AS (
+    SELECT date, cid, avg(value) AS value FROM stocks
+    WHERE date IS NOT NULL AND value IS NOT NULL AND NOT isnan(value) GROUP BY ALL
+)
+SELECT date_trunc('hour', date) + to_minutes(minute(date) // 30 * 30) AS date, cid,
+    arg_min(value, prices.date) AS open, max(value) AS high, min(value) AS low,
+    arg_max(value, prices.date) AS close, count(*) AS ticks
+FROM prices
+GROUP BY date_trunc('hour', prices.date) + to_minutes(minute(prices.date) // 30 * 30), cid
+"""
+
+FEED_RECONCILIATION_SQL = """
+WITH s AS (
+    SELECT date::DATE AS day, cid, CASE WHEN NOT isnan(value) THEN value END AS value
+    FROM stocks WHERE date IS NOT NULL AND cid <> -1
+), b AS (
+    SELECT date::DATE AS day, cid, count(*) AS bars, min(CASE WHEN NOT isnan(low) THEN low END) AS bar_low,
+        max(CASE WHEN NOT isnan(high) THEN high END) AS bar_high
+    FROM daystocks WHERE date IS NOT NULL AND cid <> -1 GROUP BY ALL
+)
+SELECT day, cid, count(value) AS ticks, min(value) AS tick_low, max(value) AS tick_high,
+    coalesce(any_value(bars), 0) AS bars, any_value(bar_low) AS bar_low, any_value(bar_high) AS bar_high,
+    count(*) FILTER (WHERE value < bar_low OR value > bar_high) AS outside
+FROM s FULL JOIN b USING (day, cid) GROUP BY day, cid
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import date, datetime, time
 
 import duckdb
 import pandas as pd
@@ -24,6 +25,8 @@ def _cell(v):
         return None if math.isnan(v) else v
     if isinstance(v, pd.Timestamp):
         return None if pd.isna(v) else v.to_pydatetime()
+    if type(v) is date:  # DuckDB's frames hold dates as midnights
+        return datetime.combine(v, time())
     try:
         if pd.isna(v):
             return None

@@ -30,6 +30,7 @@ CASES = {
         "trailing_period", "name_prefix_search", "average_duplicate_ticks", "moving_average",
         "moving_stddev", "chronological_order", "company_directory", "bollinger_close_bars",
         "pending_snapshot_files", "late_snapshot_files", "copied_snapshot_files", "unmatched_names",
+        "extend_companies", "intraday_bars", "feed_reconciliation",
     ]
 }
 
