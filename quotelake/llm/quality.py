@@ -90,7 +90,8 @@ def train_quality_model(docs: DataFrame, grades: DataFrame, samples: int = 2000,
     """
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(samples)).alias("slot")
     chosen = grades.where("grade is not null and doc_id is not null").groupBy("grade", slot).agg(F.min("doc_id").alias("doc_id"))
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id").where("text is not null")
+    # At most ``samples`` ids of each grade: small enough to broadcast, so that no text is shuffled.
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text is not null")
     found: Features = []
     learned = []
     for row in rows.select("grade", "text").toLocalIterator():
