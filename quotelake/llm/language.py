@@ -23,18 +23,26 @@ Params = dict[str, np.ndarray]
 
 
 def _run(x: np.ndarray, p: Params, way: str, keep: list | None = None) -> np.ndarray:
-    """States of one gated recurrent layer over byte numbers ``x`` (steps by texts)."""
+    """States of one gated recurrent layer over byte numbers ``x`` (steps by texts).
+
+    States have texts last, so that every operation runs over long contiguous rows.
+    """
     inputs, recurrent = p[f"in_{way}"], p[f"re_{way}"]
-    size = recurrent.shape[0]
-    states = np.zeros((len(x), x.shape[1], size), np.float32)
-    h = np.zeros((x.shape[1], size), np.float32)
+    size = recurrent.shape[1]
+    states = np.zeros((len(x), size, x.shape[1]), np.float32)
+    h = np.zeros((size, x.shape[1]), np.float32)
     for t in range(len(x)) if way == "ahead" else range(len(x) - 1, -1, -1):
-        own, past = inputs[x[t]], h @ recurrent
-        gates = 0.5 + 0.5 * np.tanh(0.5 * (own[:, : 2 * size] + past[:, : 2 * size]))
-        update, reset = gates[:, :size], gates[:, size:]
-        new = np.tanh(own[:, 2 * size :] + reset * past[:, 2 * size :])
+        own, past = inputs.take(x[t], axis=0, mode="clip").T.copy(), recurrent @ h
+        gates = own[: 2 * size]
+        gates += past[: 2 * size]
+        gates *= 0.5
+        np.tanh(gates, out=gates)
+        gates += 1
+        gates *= 0.5
+        update, reset = gates[:size], gates[size:]
+        new = np.tanh(own[2 * size :] + reset * past[2 * size :])
         if keep is not None:
-            keep.append((t, h, update, reset, new, past[:, 2 * size :]))
+            keep.append((t, h, update, reset, new, past[2 * size :]))
         h = states[t] = new + update * (h - new)
     return states
 
@@ -43,25 +51,28 @@ def _back(x: np.ndarray, p: Params, way: str, kept: list, outer: np.ndarray, gra
     """Backpropagation through time: add the gradients for the loss gradient ``outer`` of states."""
     recurrent = p[f"re_{way}"]
     carried = np.zeros_like(outer[0])
+    inner = np.empty((len(recurrent), *x.shape), np.float32)
     for t, h, update, reset, new, past in reversed(kept):
         d = outer[t] + carried
         d_new = d * (1 - update) * (1 - new * new)
         d_update = d * (h - new) * update * (1 - update)
         d_reset = d_new * past * reset * (1 - reset)
-        np.add.at(grads[f"in_{way}"], x[t], np.hstack([d_update, d_reset, d_new]))
-        d_past = np.hstack([d_update, d_reset, d_new * reset])
-        grads[f"re_{way}"] += h.T @ d_past
-        carried = d * update + d_past @ recurrent.T
-
-
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    e = np.exp(scores - scores.max(axis=-1, keepdims=True))
-    return e / e.sum(axis=-1, keepdims=True)
+        inner[:, t] = np.concatenate([d_update, d_reset, d_new])
+        d_past = np.concatenate([d_update, d_reset, d_new * reset])
+        grads[f"re_{way}"] += d_past @ h.T
+        carried = d * update + recurrent.T @ d_past
+    for row, d in zip(grads[f"in_{way}"].T, inner):
+        row += np.bincount(x.ravel(), d.ravel(), 256)
 
 
-def _labels(x: np.ndarray, p: Params) -> np.ndarray:
-    states = np.concatenate([_run(x, p, "ahead"), _run(x, p, "back")], axis=-1)
-    return _softmax(states @ p["out"] + p["bias"])
+def _labels(ahead: np.ndarray, back: np.ndarray, p: Params) -> np.ndarray:
+    """Label probabilities (steps by labels by texts) from the states of both layers."""
+    size = ahead.shape[1]
+    e = p["out"][:, :size] @ ahead + p["out"][:, size:] @ back + p["bias"]
+    e -= e.max(axis=1, keepdims=True)
+    np.exp(e, out=e)
+    e /= e.sum(axis=1, keepdims=True)
+    return e
 
 
 @dataclass
@@ -79,10 +90,10 @@ class ByteLanguageModel:
         """Learn from texts of at least one byte each; every language weighs the same."""
         names = sorted(set(languages))
         random = np.random.default_rng(7)
-        p = {"out": random.normal(0, 0.3, (2 * size, len(names))), "bias": np.zeros(len(names))}
+        p = {"out": random.normal(0, 0.3, (len(names), 2 * size)), "bias": np.zeros((len(names), 1))}
         for way in ("ahead", "back"):
             p[f"in_{way}"] = random.normal(0, 0.3, (256, 3 * size))
-            p[f"re_{way}"] = random.normal(0, size**-0.5, (size, 3 * size))
+            p[f"re_{way}"] = random.normal(0, size**-0.5, (3 * size, size))
         p = {k: v.astype(np.float32) for k, v in p.items()}
         of = {name: [t for t, own in zip(texts, languages) if own == name] for name in names}
         mean, spread = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
@@ -94,24 +105,25 @@ class ByteLanguageModel:
                 start = random.integers(max(1, len(text) - stretch + 1))
                 part = np.frombuffer(text[start : start + stretch], np.uint8)
                 x[: len(part), i] = part
-            ahead, back = [], []
-            states = np.concatenate([_run(x, p, "ahead", ahead), _run(x, p, "back", back)], axis=-1)
-            error = _softmax(states @ p["out"] + p["bias"])
-            error[:, np.arange(batch), labels] -= 1
+            kept: dict[str, list] = {"ahead": [], "back": []}
+            states = {way: _run(x, p, way, kept[way]) for way in kept}
+            error = _labels(states["ahead"], states["back"], p)
+            error[:, labels, np.arange(batch)] -= 1
             error /= stretch * batch
             grads = {k: np.zeros_like(v) for k, v in p.items()}
-            grads["out"] += np.tensordot(states, error, ([0, 1], [0, 1]))
-            grads["bias"] += error.sum(axis=(0, 1))
-            outer = error @ p["out"].T
-            _back(x, p, "ahead", ahead, outer[:, :, :size], grads)
-            _back(x, p, "back", back, outer[:, :, size:], grads)
+            both = np.concatenate([states["ahead"], states["back"]], axis=1)
+            grads["out"] += np.tensordot(error, both, ([0, 2], [0, 2]))
+            grads["bias"] += error.sum(axis=(0, 2))[:, None]
+            outer = p["out"].T @ error
+            _back(x, p, "ahead", kept["ahead"], outer[:, :size], grads)
+            _back(x, p, "back", kept["back"], outer[:, size:], grads)
             for k, g in grads.items():
                 mean[k] += 0.1 * (g - mean[k])
                 spread[k] += 0.01 * (g * g - spread[k])
                 p[k] -= 0.01 * (mean[k] / (1 - 0.9**step)) / (np.sqrt(spread[k] / (1 - 0.99**step)) + 1e-8)
         return cls(names, p, stretch)
 
-    def probabilities(self, texts: pa.Array, together: int = 4096) -> np.ndarray:
+    def probabilities(self, texts: pa.Array, together: int = 1024) -> np.ndarray:
         """Mean label probabilities over all bytes of each text; zeros for an empty one."""
         raw, bounds = text_bytes(texts)
         counts = -(-np.diff(bounds) // self.stretch)
@@ -123,8 +135,9 @@ class ByteLanguageModel:
             at = starts[i : i + together] + np.arange(self.stretch)[:, None]
             inside = at < ends[i : i + together]
             x = np.where(inside, raw[np.minimum(at, len(raw) - 1)], np.uint8(32))
-            found = np.einsum("tbl,tb->bl", _labels(x, self.params), inside.astype(np.float32))
-            np.add.at(total, owner[i : i + together], found)
+            labels = _labels(_run(x, self.params, "ahead"), _run(x, self.params, "back"), self.params)
+            labels *= inside[:, None]
+            np.add.at(total, owner[i : i + together], labels.sum(axis=0).T)
         return total / np.maximum(np.diff(bounds), 1)[:, None]
 
 
