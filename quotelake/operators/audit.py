@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 import threading
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 
 log = logging.getLogger("quotelake")
@@ -30,7 +31,10 @@ class Audit:
 
     def result(self) -> dict:
         """The metrics; blocks until the observed plan has run once."""
-        values = dict(self.observation.get)
+        try:
+            values = dict(self.observation.get)
+        except Py4JJavaError:  # Spark has no metrics for a part of the plan that it found to be empty
+            values = {}
         # Skipped or unmatched rows are worth a warning; all-zero counts are routine.
         level = logging.WARNING if any(v for v in values.values()) else logging.INFO
         log.log(level, "%s: %s", self.name, values)

@@ -31,6 +31,7 @@ from quotelake.operators.feed_cleaning import (
 from quotelake.plans import feeds, model, views, warehouse
 from quotelake.schemas import STOCKS
 from quotelake.sources import listings as listing_sources
+from quotelake.sources import raw_files
 from quotelake.sources import snapshots as snapshot_sources
 from quotelake.sources.markets import market_dimension as typed_markets
 from quotelake.sources.tables import TableFolder
@@ -336,6 +337,17 @@ def tolerant_listing_scan(spark: SparkSession, root: str, rejects_path: str | No
     return status
 
 
+def raw_landing_decode(spark: SparkSession, root: str, skipped_path: str | None = None) -> DataFrame:
+    """Rows of both feeds read from the landed files' own bytes; skipped files are written with
+    their reason to ``skipped_path`` (a new scratch folder by default)."""
+    scratch = warehouse.scratch_folder(spark, "decoded")
+    raw_files.decode_raw_files(_tables(spark, root)("raw_files"), trusted=True).write.parquet(scratch)
+    decoded = spark.read.schema(raw_files.DECODED).parquet(scratch)
+    target = skipped_path or warehouse.scratch_folder(spark, "skipped_files")
+    raw_files.skipped_files(decoded).write.mode("errorifexists").parquet(target)
+    return raw_files.feed_rows(decoded)
+
+
 def normalize_headers(spark: SparkSession, root: str) -> DataFrame:
     """Each listing file's header fields with their normalised column names."""
     return files.normalize_headers(_tables(spark, root)("feed_files"))

@@ -29,6 +29,7 @@ from quotelake.plans.model import build_companies, build_daystocks, build_stocks
 from quotelake.schemas import COMPANIES, DAYSTOCKS, LOADED_FILES, MARKETS, STOCKS
 from quotelake.sources.landing import landed_files, read_listing_files, read_snapshot_files
 from quotelake.sources.markets import market_dimension
+from quotelake.sources.raw_files import DECODED, decode_raw_files, feed_rows, skipped_files
 
 WRITE_MODES = {"append", "overwrite", "error", "errorifexists", "ignore"}
 FACT_TABLES = {"stocks": STOCKS, "daystocks": DAYSTOCKS}
@@ -238,7 +239,7 @@ def incremental_tick_load(
     the stored company dimension (ids are never rebuilt), written as batch ``max(batch_id)+1``
     with overwrite, and only then added to the ledger. A rerun after a stop anywhere either
     finds nothing new or rewrites the same batch folder, so nothing is appended twice and
-    nothing is lost.
+    nothing is lost. Rows whose name matches no company are counted in the log.
     """
     wh = Warehouse(spark, warehouse_root)
     batch_id = wh.next_batch_id()
@@ -254,13 +255,35 @@ def incremental_tick_load(
         & (snapshot_path(intraday_root, candidates["directory"], candidates["file_name"]) == new_files["path"])
     )
     rows = candidates.join(new_files, on, "left_semi")
-    ticks = build_stocks(clean_snapshots(rows), wh.read("companies"))
+    ticks = build_stocks(clean_snapshots(rows), wh.read("companies"), Audit("incremental_tick_load"))
     target = wh.batch_path("stocks", batch_id)
     partitioned_write(ticks, target)
     wh.record_loaded(new_files.select("path"), batch_id)
     return read_partitioned(spark, target, STOCKS).select(*STOCKS.fieldNames())
 
 
+def landed_tick_load(
+    spark: SparkSession, raw_files: DataFrame, warehouse_root: str, intraday_root: str, trusted: bool = False
+) -> DataFrame:
+    """Append ticks from landed snapshot files kept as bytes (``path, content``).
+
+    Only files that the ledger does not list are decoded, once, into a scratch table. Files
+    that cannot be read are written with their reason to ``skipped_files`` in the warehouse and
+    stay out of the ledger, so the next run tries them again. Otherwise as
+    ``incremental_tick_load``.
+    """
+    wh = Warehouse(spark, warehouse_root)
+    ledger = wh.read("loaded_files").select(F.col("name").alias("path"))
+    pending = raw_files.where(F.col("path").startswith(intraday_root.rstrip("/") + "/")).join(ledger, "path", "left_anti")
+    scratch = scratch_folder(spark, "landed")
+    decode_raw_files(pending, trusted).write.parquet(scratch)
+    decoded = spark.read.schema(DECODED).parquet(scratch)
+    skipped_files(decoded).write.mode("overwrite").parquet(wh.path("skipped_files"))
+    rows = feed_rows(decoded).select("directory", "file_name", "symbol", "name", "last", F.col("snapshot_volume").alias("volume"))
+    manifest = decoded.where("kind = 'read'").select("feed", "path", "directory", "file_name")
+    return incremental_tick_load(spark, rows, manifest, warehouse_root, intraday_root)
+
+
 def adhoc_sql(spark: SparkSession, tables: dict[str, DataFrame], text: str) -> DataFrame:
     """Run a user's SQL over the given tables, registered as temporary views by name.
 
