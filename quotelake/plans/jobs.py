@@ -581,6 +581,15 @@ def full_load(
     return warehouse.full_load(spark, t("snapshots"), t("listings"), t("markets"), target, intraday_root)
 
 
+def warehouse_series(
+    spark: SparkSession, root: str, ids=ALL_COMPANIES, start: str = FIRST_DAY, end: str = LAST_DAY
+) -> DataFrame:
+    """Tick and daily series of companies, read from the warehouse that a full load writes."""
+    target = warehouse.scratch_folder(spark, "warehouse")
+    full_load(spark, root, target)
+    return warehouse.warehouse_series(spark, target, ids, start, end)
+
+
 def table_write(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Write stocks with overwrite, append it again, then check that error mode refuses."""
     stocks = _tables(spark, root)("stocks")

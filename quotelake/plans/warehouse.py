@@ -24,6 +24,7 @@ from pyspark.errors import AnalysisException
 
 from quotelake.operators.audit import Audit
 from quotelake.operators.files import snapshot_manifest, snapshot_path
+from quotelake.operators.series import select_range
 from quotelake.plans.feeds import clean_listings, clean_snapshots
 from quotelake.plans.model import build_companies, build_daystocks, build_stocks
 from quotelake.schemas import COMPANIES, DAYSTOCKS, LOADED_FILES, MARKETS, STOCKS
@@ -284,6 +285,21 @@ def landed_tick_load(
     return incremental_tick_load(spark, rows, manifest, warehouse_root, intraday_root)
 
 
+def warehouse_series(spark: SparkSession, warehouse_root: str, ids, start: str, end: str) -> DataFrame:
+    """Tick and daily prices of companies from a written warehouse, in time order.
+
+    Returns ``series`` (``tick`` or ``daily``), ``date, cid, value, mean, std``; a daily value is
+    the close. All load batches count, and only the months from ``start`` to ``end`` are read.
+    """
+    wh = Warehouse(spark, warehouse_root)
+    ticks = select_range(wh.facts("stocks"), ids, start, end)
+    bars = select_range(wh.facts("daystocks"), ids, start, end)
+    daily = bars.select(F.lit("daily").alias("series"), "date", "cid", F.col("close").alias("value"), "mean", "std")
+    none = F.lit(None).cast("double")
+    series = ticks.select(F.lit("tick").alias("series"), "date", "cid", "value", none.alias("mean"), none.alias("std"))
+    return series.unionByName(daily).orderBy("date")
+
+
 def adhoc_sql(spark: SparkSession, tables: dict[str, DataFrame], text: str) -> DataFrame:
     """Run a user's SQL over the given tables, registered as temporary views by name.
 

@@ -14,8 +14,9 @@ from quotelake.plans.warehouse import (
     partitioned_write,
     read_partitioned,
     table_write,
+    warehouse_series,
 )
-from quotelake.schemas import FEED_FILES, SNAPSHOTS, STOCKS
+from quotelake.schemas import DAYSTOCKS, FEED_FILES, SNAPSHOTS, STOCKS
 from quotelake.sources.markets import market_dimension
 
 ROOT = "/landing/intraday"
@@ -159,3 +160,20 @@ def test_stream_into_a_loaded_warehouse_keeps_its_ticks(spark):
     everything = snaps.unionByName(streamed)
     assert incremental_tick_load(spark, everything, _manifest(spark, everything), wh.root, ROOT).count() == 0
     assert wh.read("stocks").count() == before + 1
+
+
+def test_series_from_the_warehouse_read_only_their_months(spark):
+    wh = Warehouse(spark, _scratch())
+    partitioned_write(_stocks(spark), wh.batch_path("stocks", 0))
+    later = [(dt.datetime(2021, 1, 5), 1, 12.0, 1.0), (dt.datetime(2021, 1, 5, 9), 1, 13.0, 1.0)]
+    partitioned_write(spark.createDataFrame(later, STOCKS), wh.batch_path("stocks", 1))
+    bars = [(dt.datetime(2021, 1, d), 1, 1.0, 10.0 + d, 3.0, 1.0, 9.0, 2.0, 0.5) for d in (5, 4, 6)]
+    partitioned_write(spark.createDataFrame(bars, DAYSTOCKS), wh.batch_path("daystocks", 0))
+    found = warehouse_series(spark, wh.root, [1], "2021-01-04", "2021-01-05")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("PartitionFilters: [isnotnull(month") == 2
+    rows = [tuple(r) for r in found.collect()]
+    assert [r[1] for r in rows] == sorted(r[1] for r in rows)
+    at = dt.datetime(2021, 1, 5)
+    assert {r for r in rows if r[1] == at} == {("tick", at, 1, 12.0, None, None), ("daily", at, 1, 15.0, 2.0, 0.5)}
+    assert ("daily", dt.datetime(2021, 1, 4), 1, 14.0, 2.0, 0.5) in rows and max(r[1] for r in rows) == at
