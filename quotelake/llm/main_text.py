@@ -1,8 +1,8 @@
 """Main text of web pages as their maximum-scoring contiguous region.
 
 A page is a sequence of words and tags. Words score positive, those of menus, adverts, forms
-and other parts that are never main text score negative, and tags score negative by a weight
-learned from pages whose main part is marked up. A linear scan finds the best region.
+and other parts that are never main text score negative, and so do tags that divide blocks, by a
+weight learned from pages whose main part is marked up. A linear scan finds the best region.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ _MAIN = {"article", "main"}
 _NEVER = {"nav", "footer", "aside", "form", "script", "style", "noscript", "template", "iframe", "svg", "head", "title", "button", "select", "textarea", "dialog", "menu", "object", "canvas"}
 _EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+# Their content is no text of the page, so it divides nothing either.
+_CODE = {"script", "style"}
 # Words in a class or id that name a part other than the main text.
 _PART = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|modal|nav\w*"
@@ -54,18 +56,21 @@ class _Page(HTMLParser):
         named = f"{own.get('class') or ''} {own.get('id') or ''} {own.get('role') or ''}"
         part = tag in _NEVER or tag == "header" and not main or "hidden" in own
         part = part or tag not in ("html", "body", *_MAIN) and bool(_PART.search(named))
-        self.items.append((tag, "", not never, main))
+        self.items.append((tag, "", not (never or part), main))
         if tag not in _EMPTY:
             self.open.append((tag, never or part, main or tag in _MAIN))
 
     def handle_endtag(self, tag):
+        never = self._inside()[0]
         if any(name == tag for name, *_ in self.open):
-            while self.open.pop()[0] != tag:
+            while (closed := self.open.pop())[0] != tag:
                 pass
-        never, main = self._inside()
-        self.items.append((tag, "", not never, main))
+            never = closed[1]
+        self.items.append((tag, "", not never, self._inside()[1]))
 
     def handle_data(self, data):
+        if self.open and self.open[-1][0] in _CODE:
+            return
         never, main = self._inside()
         self.items.append(("", data, not never, main))
 
@@ -73,18 +78,17 @@ class _Page(HTMLParser):
 def tag_weights(pages: Iterator[str]) -> dict[str, float]:
     """Learn from pages with a marked main part how far each tag speaks against main text.
 
-    A weight is the logarithm of how much more often the tag stands outside than inside, and
-    0.1 at least.
+    A weight is the logarithm of how many times more pages have the tag outside than inside, and
+    0.1 at least. Tags of parts that are never main text don't count: those parts are known
+    without them, and the lists and links of a menu say nothing about those of an article.
     """
     inside, outside = Counter(), Counter()
     for html in pages:
         items = _Page(html).items
         if any(main for *_, main in items):
-            for tag, _, _, main in items:
-                (inside if main else outside)[tag] += 1
-    all_in, all_out = sum(inside.values()) + 1, sum(outside.values()) + 1
-    tags = (inside.keys() | outside.keys()) - {""}
-    return {t: max(0.1, math.log((outside[t] + 1) / all_out * all_in / (inside[t] + 1))) for t in tags}
+            inside.update({tag for tag, _, usable, main in items if tag and usable and main})
+            outside.update({tag for tag, _, usable, main in items if tag and usable and not main})
+    return {t: max(0.1, math.log((outside[t] + 1) / (inside[t] + 1))) for t in inside.keys() | outside.keys()}
 
 
 def main_text(html: str, weights: dict[str, float], unknown: float = 0.5) -> str:
@@ -95,8 +99,8 @@ def main_text(html: str, weights: dict[str, float], unknown: float = 0.5) -> str
     start, region = 0, slice(0)
     for i, (tag, text, usable, main) in enumerate(items):
         if tag:
-            # Tags within a marked main part don't speak against it.
-            total -= 0 if marked and main else weights.get(tag, unknown)
+            # Tags within a line or within a marked main part don't speak against it.
+            total -= 0 if tag in _INLINE or marked and main else weights.get(tag, unknown)
         elif usable and (main or not marked):
             total += len(text.split())
         elif not main:
