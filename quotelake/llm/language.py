@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,13 +76,78 @@ def _labels(ahead: np.ndarray, back: np.ndarray, p: Params) -> np.ndarray:
     return e
 
 
+# Bytes, with all ASCII characters but letters as spaces.
+_FOLDED = np.array([b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)], np.uint16)
+_NO_LETTER = 32 << 8 | 32
+
+
+def _pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The number of the pair that each byte of the texts in lower case makes with the next, and where texts begin."""
+    raw, bounds = text_bytes(pc.utf8_lower(texts))
+    folded = _FOLDED[raw]
+    pairs = folded << 8 | np.append(folded[1:], np.uint16(32))[: len(folded)]
+    pairs[bounds[1:][np.diff(bounds) > 0] - 1] = _NO_LETTER
+    return pairs, bounds
+
+
+@dataclass
+class LetterPairs:
+    """How much each pair of bytes surprises the learned languages, and how much their own texts do.
+
+    The network only divides texts among the languages that it knows, and is often sure about
+    one in none of them. Such a text shows by pairs of letters that none of them uses.
+    """
+
+    surprise: np.ndarray  # of each pair, to the language that expects it most
+    usual: np.ndarray  # mean of each language's texts, each judged by the others
+    between: np.ndarray  # deviation of the means of texts
+    within: np.ndarray  # deviation of single pairs
+
+    @classmethod
+    def learned(cls, texts: list[bytes], languages: list[str], unseen: float = 0.1) -> LetterPairs:
+        names = sorted(set(languages))
+        parts = [_pairs(pa.array([t.decode()], pa.string()))[0] for t in texts]
+        parts = [p[p != _NO_LETTER] for p in parts]
+        counts = np.zeros((len(names), 1 << 16))
+        for part, language in zip(parts, languages):
+            counts[names.index(language)] += np.bincount(part, minlength=1 << 16)
+        totals = counts.sum(axis=1, keepdims=True) + unseen * (1 << 16)
+        each = np.log(totals) - np.log(counts + unseen)
+        usual, between, within = np.full((3, len(names)), np.inf)
+        for i, name in enumerate(names):
+            others = np.delete(each, i, axis=0).min(axis=0, initial=np.inf)
+            found = []
+            for part in (p for p, language in zip(parts, languages) if language == name and len(p)):
+                _, at, own = np.unique(part, return_inverse=True, return_counts=True)
+                left = np.log(totals[i] - len(part)) - np.log(counts[i, part] - own[at] + unseen)
+                found.append(np.minimum(left, others[part]))
+            if found:
+                pairs = np.concatenate(found)
+                usual[i], between[i], within[i] = pairs.mean(), np.std([f.mean() for f in found]), pairs.std()
+        return cls(each.min(axis=0, initial=np.inf), usual, between, within)
+
+    def fit(self, texts: pa.Array, labels: np.ndarray, deviations: float = 24) -> np.ndarray:
+        """Whether each text is no stranger than texts of its language (``labels``) can be.
+
+        Short texts vary more, so they have more room; the limit is wide enough for a sentence with
+        a long key in it, and far below the surprise of an unlearned script.
+        """
+        pairs, bounds = _pairs(texts)
+        counted = pairs != _NO_LETTER
+        count, total = (np.diff(np.append(0, np.cumsum(v))[bounds]) for v in (counted, np.where(counted, self.surprise[pairs], 0)))
+        count = np.maximum(count, 1)
+        room = np.sqrt(self.between[labels] ** 2 + self.within[labels] ** 2 / count)
+        return total / count <= self.usual[labels] + deviations * room
+
+
 @dataclass
 class ByteLanguageModel:
-    """A trained network and the languages that its outputs stand for."""
+    """A trained network, the languages that its outputs stand for, and their pairs of letters."""
 
     languages: list[str]
     params: Params
     stretch: int
+    letters: LetterPairs
 
     @classmethod
     def trained(
@@ -121,7 +187,7 @@ class ByteLanguageModel:
                 mean[k] += 0.1 * (g - mean[k])
                 spread[k] += 0.01 * (g * g - spread[k])
                 p[k] -= 0.01 * (mean[k] / (1 - 0.9**step)) / (np.sqrt(spread[k] / (1 - 0.99**step)) + 1e-8)
-        return cls(names, p, stretch)
+        return cls(names, p, stretch, LetterPairs.learned(texts, languages))
 
     def probabilities(self, texts: pa.Array, together: int = 1024) -> np.ndarray:
         """Mean label probabilities over all bytes of each text; zeros for an empty one."""
@@ -162,12 +228,13 @@ def train_language_model(docs: DataFrame, samples: int = 400, sample_chars: int
     return ByteLanguageModel.trained([r[2].encode() for r in rows], [r[0] for r in rows])
 
 
-def languages(docs: DataFrame, model: ByteLanguageModel) -> DataFrame:
+def languages(docs: DataFrame, model: ByteLanguageModel, only_learned: bool = False) -> DataFrame:
     """The language of each row's whole ``text``.
 
     Returns ``doc_id``, ``lang_pred`` and ``score``, the mean probability of that language over
     all bytes. A null text, one without any letter, and every text if the model has learned no
-    language is ``und`` with score 0. Repeated rows are predicted once each.
+    language is ``und`` with score 0; with ``only_learned`` also one whose letters fit none of the
+    learned languages. Repeated rows are predicted once each.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -178,6 +245,8 @@ def languages(docs: DataFrame, model: ByteLanguageModel) -> DataFrame:
             chances = own.probabilities(text_column(batch, "text"))
             chances = np.hstack([chances, np.full((len(chances), 1), -1.0)])
             best = np.where(batch.column("has_letter").to_numpy(zero_copy_only=False), chances[:, :-1].argmax(axis=1) if own.languages else -1, -1)
+            if only_learned and own.languages:
+                best[~own.letters.fit(text_column(batch, "text"), best)] = -1
             score = np.clip(chances[np.arange(len(best)), best], 0, 1)
             columns = [batch.column("doc_id"), pa.array(names[best], pa.string()), pa.array(score, pa.float64())]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "lang_pred", "score"])
@@ -187,10 +256,9 @@ def languages(docs: DataFrame, model: ByteLanguageModel) -> DataFrame:
     return docs.select("doc_id", "text", has_letter).mapInArrow(predict, f"doc_id {kind}, lang_pred string, score double")
 
 
-def with_known_language(docs: DataFrame, model: ByteLanguageModel, least_score: float = 0.3) -> DataFrame:
-    """``docs`` without texts that have no language or one below ``least_score``.
+def with_known_language(docs: DataFrame, model: ByteLanguageModel) -> DataFrame:
+    """``docs`` without texts that have no language or one that the model has not learned.
 
     A ``doc_id`` that several rows carry stays with all of them if one of them has a language.
     """
-    known = languages(docs, model).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score))
-    return rows_with_ids(docs, known)
+    return rows_with_ids(docs, languages(docs, model, only_learned=True).where(F.col("lang_pred") != UNKNOWN))
