@@ -1,13 +1,15 @@
 """Find secrets in every version of every file, scanning each distinct content once.
 
-A ledger keeps the findings of each content (its SHA-256) under each version of the rules. A
+A ledger keeps the findings of each content (its SHA-256) under a digest of the rules. A
 scan reads only contents that the ledger lacks, appends them, and joins findings back to all
 paths that hold the content. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import hashlib
+import json
+from dataclasses import astuple, dataclass
 from functools import reduce
 from operator import or_
 
@@ -26,6 +28,7 @@ class Rule:
     least: int = 1
 
 
+# To be raised when the same rules come to be applied in another way.
 RULES_VERSION = "1"
 RULES = (
     Rule(
@@ -40,6 +43,11 @@ RULES = (
 _LEDGER = "blob string, rules string, spans array<struct<start:long,rank:int,end:long,kind:string>>"
 
 
+def rules_digest(rules: tuple[Rule, ...], version: str = RULES_VERSION) -> str:
+    """The name under which a ledger keeps findings of ``rules``: other rules have another one."""
+    return hashlib.sha256(json.dumps([version, *map(astuple, rules)]).encode()).hexdigest()
+
+
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """The findings stored at ``path``; empty if nothing was stored yet."""
     try:
@@ -90,17 +98,19 @@ def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
 
     Returns ``doc_id``, ``blob`` and ``spans``: start, end and kind of each finding, ordered by
     start and by the order of the rules, empty if there are none. A null text is an empty one.
-    Repeated rows are reported once each, and an empty table gives no rows.
+    Repeated rows are reported once each, and an empty table gives no rows. Contents that the
+    ledger knows under other rules or another ``rules_version`` are scanned again.
     """
     spark = versions.sparkSession
+    digest = rules_digest(rules, rules_version)
     text = F.coalesce("text", F.lit(""))
     named = versions.select("doc_id", F.sha2(text.cast("binary"), 256).alias("blob"), text.alias("text"))
-    seen = read_ledger(spark, ledger).where(F.col("rules") == rules_version).select("blob")
+    seen = read_ledger(spark, ledger).where(F.col("rules") == digest).select("blob")
     unseen = named.select("blob", "text").join(seen, "blob", "left_anti")
     # Contents without any match need no sorting or positions.
     matching = unseen.where(reduce(or_, (F.col("text").rlike(r.pattern) for r in rules))).dropDuplicates(["blob"])
     found = unseen.select("blob").distinct().join(findings(matching, rules), "blob", "left")
     spans = F.coalesce("spans", F.array().cast("array<struct<start:long,rank:int,end:long,kind:string>>"))
-    found.select("blob", F.lit(rules_version).alias("rules"), spans.alias("spans")).write.mode("append").parquet(ledger)
-    known = read_ledger(spark, ledger).where(F.col("rules") == rules_version).select("blob", "spans")
+    found.select("blob", F.lit(digest).alias("rules"), spans.alias("spans")).write.mode("append").parquet(ledger)
+    known = read_ledger(spark, ledger).where(F.col("rules") == digest).select("blob", "spans")
     return named.select("doc_id", "blob").join(known, "blob", "left")
