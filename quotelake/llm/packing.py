@@ -12,6 +12,7 @@ from __future__ import annotations
 import heapq
 import itertools
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,8 +35,9 @@ class TextEncoder:
     """Token ids of texts, encoding each distinct word only once.
 
     A byte-level tokenizer begins a new unit at every space that isn't inside a longer run of
-    white space, and what it makes of a unit doesn't depend on the rest of the text. Units
-    already encoded are kept by their 64-bit hash, at most ``remembered`` of them.
+    white space, and what it makes of a unit doesn't depend on the rest of the text. A special
+    token that stands in a text is a unit too, and what surrounds it is encoded as texts of their
+    own. Units already encoded are kept by their 64-bit hash, at most ``remembered`` of them.
     """
 
     def __init__(self, tokenizer_json: str, remembered: int = 2_000_000):
@@ -43,7 +45,8 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        added = sorted((t.content for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.added = re.compile(b"|".join(re.escape(t.encode()) for t in added)) if added else None
         self.opens_with_space = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.opens_with_space[[i for token, i in self.tokenizer.get_vocab().items() if token[0] == "\u0120"]] = True
         self.remembered = remembered
@@ -82,12 +85,18 @@ class TextEncoder:
         raw, bounds = text_bytes(texts)
         if not len(raw):
             return np.zeros(0, "<u4"), bounds
+        data = raw.tobytes()
+        edges = np.zeros(len(raw) + 1, bool)  # where no unit goes on, whatever the bytes around are
+        edges[bounds] = True
+        if self.added and self.added.search(data):
+            for a, b in zip(bounds.tolist(), bounds[1:].tolist()):
+                for token in self.added.finditer(data, a, b):
+                    edges[[*token.span()]] = True
         spaces = np.flatnonzero(raw == 32)
         inner = spaces[(spaces > 0) & (spaces < len(raw) - 1)]
-        inside = _MAYBE_SPACE_BEFORE[raw[inner - 1]] & _MAYBE_SPACE_AFTER[raw[inner + 1]]
-        opens = np.zeros(len(raw) + 1, bool)
+        inside = _MAYBE_SPACE_BEFORE[raw[inner - 1]] & (_MAYBE_SPACE_AFTER[raw[inner + 1]] | edges[inner + 1])
+        opens = edges.copy()
         opens[inner[~inside]] = True
-        opens[bounds] = True
         starts = np.flatnonzero(opens[:-1])
         ends = np.append(starts[1:], len(raw))
         distinct, sample, which = np.unique(range_hashes(raw, starts, ends), return_index=True, return_inverse=True)
@@ -99,7 +108,6 @@ class TextEncoder:
             known = self.hashes[np.minimum(at, len(self.hashes) - 1)] == distinct
         if not known.all():
             new = sample[~known]
-            data = raw.tobytes()
             self._learn(distinct[~known], [data[a:b].decode() for a, b in zip(starts[new].tolist(), ends[new].tolist())])
             at = np.searchsorted(self.hashes, distinct)
         count, first = self.count[at][which], self.first[at][which]
