@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.llm import (
+    collocations,
     decontamination,
     exact_dedup,
     language,
+    licenses,
     main_text,
     near_dedup,
     packing,
@@ -105,3 +107,31 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """A shard of at most 32 MiB of text for every document."""
     return sharding.shards(_table(spark, folder, "documents"), max_bytes=32 << 20)
+
+
+# Notices that count as a licence wherever their words stand unchanged.
+PLAIN_NOTICES = ["under the mit license", "apache license version 2", "cc by nc"]
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in every document: where the plain ones stand, and all labels found."""
+    found = licenses.license_notices(_table(spark, folder, "documents"))
+    plain = F.filter("spans", lambda s: (s["edits"] == 0) & s["phrase"].isin(PLAIN_NOTICES))
+    found = found.withColumn("plain", plain)
+    labels = lambda spans: F.array_join(F.array_sort(F.array_distinct(F.col(spans)["label"])), ",")
+    likeness = F.transform("spans", lambda s: 1 - s["edits"] / F.length(s["phrase"]))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("plain").cast("long").alias("n_base"),
+        F.array_min(F.col("plain")["first_word"]).alias("first_word"),
+        F.array_max(F.col("plain")["first_word"]).alias("last_word"),
+        labels("plain").alias("base_labels"),
+        labels("spans").alias("labels"),
+        F.coalesce(F.array_max(likeness), F.lit(0.0)).alias("score"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    return collocations.collocations(_table(spark, folder, "documents"))
