@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -56,3 +56,32 @@ def feed_reconciliation(stocks: DataFrame, daystocks: DataFrame) -> DataFrame:
     return found.select(
         "day", "cid", "ticks", "tick_low", "tick_high", F.coalesce("bars", F.lit(0)).alias("bars"), "bar_low", "bar_high", "outside"
     )
+
+
+def change_since_close(stocks: DataFrame, daystocks: DataFrame) -> DataFrame:
+    """Each dated tick with the close of its company's last bar before that day.
+
+    Returns ``date``, ``cid``, ``value``, ``bar_date``, ``close`` and ``change`` (0.02 for 2 % more).
+    Of bars at one time the greatest close counts; bars without a date or close don't. Ticks without
+    an earlier bar, and those of no company (-1), have none.
+
+    The bar is looked up once for each company and day, in slices of a month; the last bar of each
+    month is handed on to the later ones, so no task reads the whole history of a company.
+    """
+    none = F.lit(None).cast("timestamp_ntz")
+    closes = daystocks.where(F.col("date").isNotNull() & _number("close").isNotNull() & (F.col("cid") != -1))
+    bars = closes.groupBy("cid", F.col("date").alias("at")).agg(F.max("close").alias("close")).withColumn("bar_date", F.col("at"))
+    day = F.date_trunc("day", "date").cast("timestamp_ntz")
+    ticks = stocks.where("date is not null").select("date", "cid", "value", day.alias("at"))
+    days = ticks.where("cid <> -1").select("cid", "at").distinct().withColumns({"close": F.lit(None).cast("double"), "bar_date": none})
+    both = bars.unionByName(days).withColumn("month", F.trunc(F.to_date("at"), "month"))
+    bar = F.when(F.col("bar_date").isNotNull(), F.struct("bar_date", "close"))
+    # A bar at midnight is no earlier one for its own day, so it comes after the day's lookup.
+    order = Window.partitionBy("cid", "month").orderBy("at", F.col("bar_date").isNotNull())
+    placed = both.withColumn("bar", F.last(bar, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    months = both.groupBy("cid", "month").agg(F.max(bar).alias("last"))
+    earlier = Window.partitionBy("cid").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    carried = months.select("cid", "month", F.last("last", ignorenulls=True).over(earlier).alias("carried"))
+    found = placed.where("bar_date is null").join(carried, ["cid", "month"]).select("cid", "at", F.coalesce("bar", "carried").alias("bar"))
+    change = F.when(F.col("bar.close") != 0, _number("value") / F.col("bar.close") - 1)
+    return ticks.join(found, ["cid", "at"], "left").select("date", "cid", "value", "bar.bar_date", "bar.close", change.alias("change"))

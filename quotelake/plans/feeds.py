@@ -84,9 +84,17 @@ def clean_listings(listings: DataFrame, audit: Audit | None = None) -> DataFrame
 
     The ISIN filter runs before the deduplication; it commutes with it and shrinks the shuffle.
     """
-    folded = folded_listings(listings, audit).where(F.col("isin").isNotNull())
-    deduped = dedupe_listings(folded)
-    closed = next_open_as_close(with_pea(deduped))
+    return closed_listings(listing_quotes(listings, audit))
+
+
+def listing_quotes(listings: DataFrame, audit: Audit | None = None) -> DataFrame:
+    """The first steps of ``clean_listings``: distinct rows with an ISIN, their texts as landed."""
+    return dedupe_listings(folded_listings(listings, audit).where(F.col("isin").isNotNull()))
+
+
+def closed_listings(quotes: DataFrame) -> DataFrame:
+    """The other steps of ``clean_listings``, from the close of each quote on."""
+    closed = next_open_as_close(with_pea(quotes))
     typed = prices_as_numbers(closed)
     complete = drop_incomplete(typed, ["close", "high", "low"])
     return complete.where(keeps_symbol(F.col("ticker"))).select(*CLEAN_LISTING_COLUMNS)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions import (
     clean_number,
+    trading_day,
     decimal_comma_number,
     ends_with_nv,
     is_euro,
@@ -19,7 +20,7 @@ from quotelake.functions import (
     vendor_prefix,
     vendor_ticker,
 )
-from quotelake.operators import bars, correlation, files, matching, rolling, series, summary
+from quotelake.operators import bars, correlation, files, identities, matching, pair_moments, rolling, series, summary
 from quotelake.operators.audit import Audit
 from quotelake.operators.feed_cleaning import (
     coalesce_synonyms as fold_synonyms,
@@ -28,13 +29,14 @@ from quotelake.operators.feed_cleaning import (
     drop_zero_volume as without_zero_volume,
     next_open_as_close as with_next_open,
 )
-from quotelake.plans import feeds, model, views, warehouse
+from quotelake.plans import bar_loads, feeds, model, views, warehouse
 from quotelake.schemas import STOCKS
 from quotelake.sources import listings as listing_sources
 from quotelake.sources import raw_files
 from quotelake.sources import snapshots as snapshot_sources
 from quotelake.sources.markets import market_dimension as typed_markets
 from quotelake.sources.tables import TableFolder
+from quotelake.streaming import ingest
 
 # Whole-data defaults: every company and all days that a date can be written for.
 ALL_COMPANIES = None
@@ -101,6 +103,18 @@ def extend_companies(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def company_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Which ids mean the same company, among the stored companies and the feeds' new ones."""
+    return identities.company_groups(extend_companies(spark, root))
+
+
+def company_name_candidates(spark: SparkSession, root: str, least: float = 0.6) -> DataFrame:
+    """Stored companies that the snapshot names without an exact match may mean."""
+    t = _tables(spark, root)
+    unknown = matching.unmatched_names(feeds.clean_snapshots(t("snapshots")), t("companies"))
+    return identities.name_candidates(unknown, t("companies"), least)
+
+
 def build_stocks(spark: SparkSession, root: str) -> DataFrame:
     """Ticks keyed by company id (matched on exact name, shared names fan out); unmatched rows are
     counted and dropped."""
@@ -456,6 +470,23 @@ def feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return bars.feed_reconciliation(t("stocks"), t("daystocks"))
 
 
+def tick_change_since_close(spark: SparkSession, root: str) -> DataFrame:
+    """Every tick with how far the price has moved since the company's last daily close."""
+    t = _tables(spark, root)
+    return bars.change_since_close(t("stocks"), t("daystocks"))
+
+
+def monthly_correlation(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Correlation of each pair of companies in each month, stored in figures that add up.
+
+    ``pair_moments.over_months`` answers any run of months from the stored rows.
+    """
+    path = target or warehouse.scratch_folder(spark, "monthly-correlation")
+    monthly = pair_moments.monthly_correlation(_tables(spark, root)("stocks"))
+    monthly.repartition("month").write.mode("errorifexists").parquet(path)
+    return spark.read.schema(monthly.schema).parquet(path)
+
+
 def price_pivot(spark: SparkSession, root: str, ids=ALL_COMPANIES, start=FIRST_DAY, end=LAST_DAY) -> DataFrame:
     """One row per capture time and one column per company with its mean price."""
     return series.price_pivot(_tables(spark, root)("stocks"), ids, start, end)
@@ -590,6 +621,61 @@ def warehouse_series(
     return warehouse.warehouse_series(spark, target, ids, start, end)
 
 
+def _landed(root: str, table: str) -> str:
+    """Path of a table for a stream; the pattern also matches a table that is a single file."""
+    return f"{root}/{table}.parquet*"
+
+
+def stored_warehouse(spark: SparkSession, root: str, *tables: str) -> str:
+    """A new warehouse folder that holds the given tables of ``root`` as an earlier load left them."""
+    target = warehouse.scratch_folder(spark, "warehouse")
+    t = _tables(spark, root)
+    warehouse.Warehouse(spark, target).store({name: t(name) for name in tables})
+    return target
+
+
+def incremental_tick_load(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Ticks of snapshot files that the ledger lacks, appended to the stored ones."""
+    target = warehouse_root or stored_warehouse(spark, root, "companies", "loaded_files", "stocks")
+    t = _tables(spark, root)
+    return warehouse.incremental_tick_load(spark, t("snapshots"), t("feed_files"), target, INTRADAY_ROOT)
+
+
+def landed_tick_load(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """The same from the landed files' own bytes; files that can't be read are tried again."""
+    target = warehouse_root or stored_warehouse(spark, root, "companies", "loaded_files", "stocks")
+    return warehouse.landed_tick_load(spark, _tables(spark, root)("raw_files"), target, INTRADAY_ROOT, trusted=True)
+
+
+def company_refresh(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Add the feeds' new companies to the stored ones; returns the ticks that were missing for them."""
+    target = warehouse_root or stored_warehouse(spark, root, "companies", "loaded_files", "stocks")
+    t = _tables(spark, root)
+    return warehouse.company_refresh(spark, t("snapshots"), t("listings"), t("markets"), target, INTRADAY_ROOT)
+
+
+def incremental_bar_load(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Daily bars built up from the listing files of one year after the other, undated files last."""
+    target = warehouse_root or stored_warehouse(spark, root, "companies")
+    listings = _tables(spark, root)("listings")
+    year = F.year(trading_day("file_name"))
+    years = [r[0] for r in listings.select(year).distinct().orderBy(year.asc_nulls_last()).collect()]
+    for landed in years:
+        bars = bar_loads.incremental_bar_load(spark, listings.where(year.eqNullSafe(F.lit(landed))), target)
+    return bars
+
+
+def streaming_tick_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Ticks ingested from the snapshots table read as a stream of landed files."""
+    base = warehouse.scratch_folder(spark, "stream")
+    companies = _tables(spark, root)("companies")
+    query = ingest.start_tick_ingest(
+        spark, _landed(root, "snapshots"), companies, f"{base}/stocks", f"{base}/checkpoint", available_now=True
+    )
+    query.awaitTermination()
+    return ingest.read_ingested(spark, f"{base}/stocks")
+
+
 def table_write(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Write stocks with overwrite, append it again, then check that error mode refuses."""
     stocks = _tables(spark, root)("stocks")

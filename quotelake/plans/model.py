@@ -47,18 +47,22 @@ def _as_companies(numbered: DataFrame) -> DataFrame:
     ).select(*COMPANY_COLUMNS)
 
 
-def extend_companies(companies: DataFrame, clean_snaps: DataFrame, clean_lists: DataFrame, markets: DataFrame) -> DataFrame:
-    """``companies`` unchanged, plus the feeds' companies whose exact name it does not have.
+def new_companies(companies: DataFrame, clean_snaps: DataFrame, clean_lists: DataFrame, markets: DataFrame) -> DataFrame:
+    """The feeds' companies whose exact name ``companies`` does not have.
 
-    New ids follow the greatest stored one in the order of ``build_companies``. Extending the
-    result again from the same feeds adds nothing.
+    Their ids follow the greatest stored one in the order of ``build_companies``.
     """
     stored = companies.select("name").where("name is not null").distinct()
     new = match_companies(clean_snaps, clean_lists).where("name is not null").join(stored, "name", "left_anti")
     last = companies.agg(F.max("id")).first()[0]
     numbered = dense_company_ids(assign_market(new, markets))
     numbered = numbered.withColumn("id", F.col("id") + F.lit(-1 if last is None else last) + 1)
-    return companies.select(*COMPANY_COLUMNS).unionByName(_as_companies(numbered))
+    return _as_companies(numbered)
+
+
+def extend_companies(companies: DataFrame, clean_snaps: DataFrame, clean_lists: DataFrame, markets: DataFrame) -> DataFrame:
+    """``companies`` unchanged, plus ``new_companies``; extending the result again adds nothing."""
+    return companies.select(*COMPANY_COLUMNS).unionByName(new_companies(companies, clean_snaps, clean_lists, markets))
 
 
 def build_stocks(clean_snaps: DataFrame, companies: DataFrame, audit: Audit | None = None) -> DataFrame:

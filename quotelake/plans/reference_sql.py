@@ -594,3 +594,61 @@ SELECT day, cid, count(value) AS ticks, min(value) AS tick_low, max(value) AS ti
     count(*) FILTER (WHERE value < bar_low OR value > bar_high) AS outside
 FROM s FULL JOIN b USING (day, cid) GROUP BY day, cid
 """
+
+INCREMENTAL_TICK_LOAD_SQL = f"""
+WITH new_files AS (
+    SELECT path FROM feed_files
+    WHERE feed = 'intraday' AND path NOT IN (SELECT name FROM loaded_files WHERE name IS NOT NULL)
+),
+cs AS ({_CLEAN_SNAPSHOTS_BODY}
+        AND '/landing/intraday/' || directory || '/' || file_name IN (SELECT path FROM new_files))
+SELECT cs.date, c.id AS cid, {_e(_FREE_NUMBER, 'cs.last')} AS value, cs.volume
+FROM cs JOIN companies c ON cs.name = c.name
+"""
+
+COMPANY_REFRESH_SQL = f"""
+WITH extended AS ({EXTEND_COMPANIES_SQL}),
+cs AS ({_CLEAN_SNAPSHOTS_BODY}
+        AND '/landing/intraday/' || directory || '/' || file_name IN (SELECT name FROM loaded_files))
+SELECT cs.date, c.id AS cid, {_e(_FREE_NUMBER, 'cs.last')} AS value, cs.volume
+FROM cs JOIN extended c ON cs.name = c.name
+WHERE c.id NOT IN (SELECT id FROM companies)
+"""
+
+MONTHLY_CORRELATION_SQL = """
+WITH p AS (
+    SELECT date, cid, avg(value) AS v FROM stocks
+    WHERE date IS NOT NULL AND value IS NOT NULL AND NOT isnan(value) GROUP BY date, cid
+),
+j AS (
+    SELECT CAST(date_trunc('month', a.date) AS DATE) AS month, a.cid AS cid_a, b.cid AS cid_b, a.v AS x, b.v AS y
+    FROM p a JOIN p b ON a.date = b.date AND a.cid < b.cid
+),
+m AS (SELECT month, cid_a, cid_b, count(*) AS n, avg(x) AS mean_a, avg(y) AS mean_b,
+             min(x) = max(x) AS flat_a, min(y) = max(y) AS flat_b FROM j GROUP BY ALL),
+s AS (
+    SELECT month, cid_a, cid_b, n, mean_a, mean_b,
+           CASE WHEN flat_a THEN 0 ELSE sum((x - mean_a) ** 2) END AS ss_a,
+           CASE WHEN flat_b THEN 0 ELSE sum((y - mean_b) ** 2) END AS ss_b,
+           CASE WHEN flat_a OR flat_b THEN 0 ELSE sum((x - mean_a) * (y - mean_b)) END AS sp
+    FROM j JOIN m USING (month, cid_a, cid_b) GROUP BY month, cid_a, cid_b, n, mean_a, mean_b, flat_a, flat_b
+)
+SELECT *, CASE WHEN n >= 2 AND ss_a > 0 AND ss_b > 0 THEN sp / sqrt(ss_a * ss_b) END AS corr FROM s
+"""
+
+TICK_CHANGE_SINCE_CLOSE_SQL = """
+WITH bars AS (
+    SELECT cid, date, max(close) AS close FROM daystocks
+    WHERE date IS NOT NULL AND NOT isnan(close) AND cid <> -1 GROUP BY cid, date
+),
+days AS (
+    SELECT cid, day, max(date) AS bar_date
+    FROM (SELECT DISTINCT cid, date_trunc('day', date) AS day FROM stocks WHERE date IS NOT NULL) JOIN bars USING (cid)
+    WHERE date < day GROUP BY cid, day
+)
+SELECT s.date, s.cid, s.value, d.bar_date, b.close,
+       CASE WHEN b.close <> 0 AND NOT isnan(s.value) THEN s.value / b.close - 1 END AS change
+FROM stocks s LEFT JOIN days d ON s.cid = d.cid AND date_trunc('day', s.date) = d.day
+LEFT JOIN bars b ON d.cid = b.cid AND d.bar_date = b.date
+WHERE s.date IS NOT NULL
+"""

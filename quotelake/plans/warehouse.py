@@ -7,6 +7,8 @@ Tables live under one warehouse folder:
   company then date, so company and date-range reads prune folders and row groups.
 - ``loaded_files``: the ledger of snapshot files already loaded, ``name, batch_id, loaded_at``.
 
+``quotelake.plans.bar_loads`` keeps the daily bars up to date from listing files as they land.
+
 Each tick batch owns its ``load=<batch>`` folder and is written with overwrite before the
 ledger records it, so a load that stops part way and is run again rewrites the same batch
 instead of appending it twice.
@@ -26,8 +28,8 @@ from quotelake.operators.audit import Audit
 from quotelake.operators.files import snapshot_manifest, snapshot_path
 from quotelake.operators.series import select_range
 from quotelake.plans.feeds import clean_listings, clean_snapshots
-from quotelake.plans.model import build_companies, build_daystocks, build_stocks
-from quotelake.schemas import COMPANIES, DAYSTOCKS, LOADED_FILES, MARKETS, STOCKS
+from quotelake.plans.model import build_companies, build_daystocks, build_stocks, new_companies
+from quotelake.schemas import COMPANIES, DAYSTOCKS, LOADED_FILES, LOADED_LISTINGS, MARKETS, STOCKS
 from quotelake.sources.landing import landed_files, read_listing_files, read_snapshot_files
 from quotelake.sources.markets import market_dimension
 from quotelake.sources.raw_files import DECODED, decode_raw_files, feed_rows, skipped_files
@@ -36,6 +38,10 @@ WRITE_MODES = {"append", "overwrite", "error", "errorifexists", "ignore"}
 FACT_TABLES = {"stocks": STOCKS, "daystocks": DAYSTOCKS}
 DIMENSION_TABLES = {"markets": MARKETS, "companies": COMPANIES}
 WAREHOUSE_TABLES = ["markets", "companies", "daystocks", "stocks"]
+# Company refreshes own the tick folders below this number, one for each greatest company id.
+REFRESH_LOADS = -(1 << 40)
+# Month of rows without a date, in the ledger of bar loads; it comes after all others.
+UNDATED = "undated"
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
@@ -78,8 +84,8 @@ def with_month(df: DataFrame, date_col: str = "date") -> DataFrame:
     return df.withColumn("month", F.date_format(F.col(date_col), "yyyy-MM"))
 
 
-def partitioned_write(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a fact table partitioned by month, files sorted by company then date.
+def partitioned_write(df: DataFrame, path: str, mode: str = "overwrite", key: str = "cid") -> None:
+    """Write a fact table partitioned by month, files sorted by company (``key``) then date.
 
     Rows are rebalanced on ``month``: a hash exchange whose partitions adaptive execution
     coalesces when small and splits when skewed, so a month (or a company) holding a large
@@ -88,7 +94,7 @@ def partitioned_write(df: DataFrame, path: str, mode: str = "overwrite") -> None
     groups on company and date filters. Unlike a range repartition this needs no sampling pass
     over the input.
     """
-    laid = with_month(df).hint("rebalance", "month").sortWithinPartitions("month", "cid", "date")
+    laid = with_month(df).hint("rebalance", "month").sortWithinPartitions("month", key, "date")
     laid.write.mode(mode).partitionBy("month").parquet(path)
 
 
@@ -114,18 +120,36 @@ class Warehouse:
         return f"{self.path(table)}/load={batch_id}"
 
     def facts(self, table: str) -> DataFrame:
-        """A fact table with its ``month`` and ``load`` partition columns, for pruned reads."""
-        return read_partitioned(self.spark, self.path(table), FACT_TABLES[table], extra=["load"])
+        """A fact table with its ``month`` and ``load`` partition columns, for pruned reads.
+
+        Where bar loads keep the daily bars, each month is read from the load that wrote it last.
+        """
+        rows = read_partitioned(self.spark, self.path(table), FACT_TABLES[table], extra=["load"])
+        if table == "daystocks" and table_exists(self.spark, self.path("loaded_listings")):
+            months = self.read("loaded_listings").where("month is not null").groupBy("month").agg(F.max("load").alias("load"))
+            # One row for each calendar month, so Spark can prune the folders of older loads.
+            latest = F.broadcast(months.select(F.col("month").alias("latest_month"), F.col("load").alias("latest_load")))
+            written = F.coalesce(rows["month"], F.lit(UNDATED))
+            rows = rows.join(latest, (written == latest["latest_month"]) & (rows["load"] == latest["latest_load"]), "left_semi")
+        return rows
 
     def read(self, table: str) -> DataFrame:
         if table in FACT_TABLES:
-            schema = FACT_TABLES[table]
-            df = read_partitioned(self.spark, self.path(table), schema, extra=["load"])
-            return df.select(*schema.fieldNames())
+            return self.facts(table).select(*FACT_TABLES[table].fieldNames())
+        if table == "loaded_listings":
+            return self.spark.read.schema(LOADED_LISTINGS).parquet(self.path(table))
         if table == "loaded_files":
             return self.spark.read.schema(LOADED_FILES).parquet(self.path(table))
         return self.spark.read.schema(DIMENSION_TABLES[table]).parquet(self.path(table))
 
+    def store(self, tables: dict[str, DataFrame]) -> None:
+        """Write given tables as they are, the fact tables as batch 0."""
+        for name, df in tables.items():
+            if name in FACT_TABLES:
+                partitioned_write(df, self.batch_path(name, 0))
+            else:
+                table_write(df, self.path(name), mode="overwrite")
+
     def reset(self) -> None:
         """Replace the four warehouse tables and the ledger with empty typed tables.
 
@@ -263,6 +287,41 @@ def incremental_tick_load(
     return read_partitioned(spark, target, STOCKS).select(*STOCKS.fieldNames())
 
 
+def company_refresh(
+    spark: SparkSession,
+    snapshots: DataFrame,
+    listings: DataFrame,
+    markets: DataFrame,
+    warehouse_root: str,
+    intraday_root: str,
+) -> DataFrame:
+    """Add the feeds' new companies to the stored dimension, with the ticks that it lacked.
+
+    Earlier loads dropped the rows of these companies, so the ticks come from snapshot files that
+    the ledger lists; other files are left to the next load. Returns the ticks appended.
+
+    Ticks are written first, to a folder named after the greatest stored company id, and the new
+    companies last, as one file. A run that stops before that is repeated from the same state and
+    replaces the same folder; afterwards no company is new any more.
+    """
+    wh = Warehouse(spark, warehouse_root)
+    stored = wh.read("companies")
+    staged = scratch_folder(spark, "new-companies")
+    new_companies(stored, clean_snapshots(snapshots), clean_listings(listings), markets).write.parquet(staged)
+    new = spark.read.schema(COMPANIES).parquet(staged)
+    if new.isEmpty():
+        return spark.createDataFrame([], STOCKS)
+    names = new.select("name").distinct()
+    loaded = wh.read("loaded_files").select(F.col("name").alias("path")).distinct()
+    rows = snapshots.join(names, "name", "left_semi").withColumn("path", snapshot_path(intraday_root))
+    ticks = build_stocks(clean_snapshots(rows.join(loaded, "path", "left_semi")), new)
+    last = stored.agg(F.max("id")).first()[0]
+    target = wh.batch_path("stocks", REFRESH_LOADS - (0 if last is None else last + 1))
+    partitioned_write(ticks, target)
+    table_write(new.repartition(1), wh.path("companies"))
+    return read_partitioned(spark, target, STOCKS).select(*STOCKS.fieldNames())
+
+
 def landed_tick_load(
     spark: SparkSession, raw_files: DataFrame, warehouse_root: str, intraday_root: str, trusted: bool = False
 ) -> DataFrame:

@@ -59,6 +59,15 @@ FEED_FILES = _struct(
 
 LOADED_FILES = _struct(("name", S), ("batch_id", L), ("loaded_at", T))
 
+# Ledger of the bar loads: a row for each listing file taken, and one for each month written.
+LOADED_LISTINGS = _struct(("load", L), ("file_name", S), ("month", S), ("loaded_at", T))
+
+# Distinct listing rows, folded to the canonical columns and not yet read as numbers.
+QUOTES = _struct(
+    ("file_name", S), ("date", T), ("ticker", S), ("name", S), ("price", S), ("currency", S), ("open", S),
+    ("high", S), ("low", S), ("last_trade_time", S), ("isin", S), ("volume", S), ("market", S),
+)
+
 TABLES: dict[str, StructType] = {
     "markets": MARKETS,
     "companies": COMPANIES,
