@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -25,12 +25,26 @@ _EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "m
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 # Their content is no text of the page, so it divides nothing either.
 _CODE = {"script", "style"}
-# Words in a class or id that name a part other than the main text.
+# Class names, ids and roles of parts other than the main text, with what may stand around them.
 _PART = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|modal|nav\w*"
-    r"|newsletter|notice|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
+    r"(?:(?:site|page|global|main|top|bottom|left|right|cookie|post|user|reader)[_-]?)?"
+    r"(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|masthead|menu|modal|nav|navbar"
+    r"|navigation|newsletter|notice|popup|promo|related|replies|share|sharing|sidebar|social|sponsored|subscribe|toolbar|widget)"
+    r"(?:[_-]?(?:area|bar|box|buttons?|container|items?|links?|list|posts?|section|thread|wrapper))?",
     re.IGNORECASE,
 )
+# The same for parts that a marked main part may have as its own.
+_HEADER = re.compile(r"(?:site|page|global|main|top)?[_-]?header", re.IGNORECASE)
+# Start tags that end an open element of these names, unless one of the last names lies between.
+_BLOCKS = {"address", "article", "aside", "blockquote", "details", "div", "dl", "fieldset", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "li", "dt", "dd", "main", "nav", "ol", "p", "pre", "section", "table", "ul"}
+_ENDED_BY = [
+    ({"li"}, ["li"], ["ul", "ol", "menu"]),
+    ({"dt", "dd"}, ["dt", "dd"], ["dl"]),
+    ({"td", "th"}, ["td", "th"], ["table"]),
+    ({"tr", "tbody", "tfoot"}, ["tr"], ["table"]),
+    ({"option", "optgroup"}, ["option"], ["select"]),
+    (_BLOCKS, ["p"], ["td", "th", "table", "button", "object"]),
+]
 
 
 # A tag that the page ends in.
@@ -38,41 +52,80 @@ _CUT_TAG = re.compile(r"</?[a-zA-Z][^<>]*\Z")
 
 
 class _Page(HTMLParser):
-    """Items of a page: (tag or "", text, whether it can be main text, whether it lies in a marked main part)."""
+    """Items of a page: (tag or "", text, whether it can be main text, whether it lies in a marked main part).
+
+    End tags that may be left out are filled in. A part that its name rules out stays if it holds
+    a marked main part or most of the page's words, so a name never costs the whole article.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.items: list[tuple[str, str, bool, bool]] = []
-        self.open: list[tuple[str, bool, bool]] = []
+        # Element 0 is the page. Items name the elements that decide whether they count and are marked.
+        self.found: list[tuple[str, str, int, int]] = []
+        self.parent, self.never, self.part, self.main, self.words = [0], [False], [False], [False], [0]
+        self.open: list[tuple[str, int]] = [("", 0)]
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # in self.open, for each name
         self.feed(_CUT_TAG.sub("", html))
         self.close()
-
-    def _inside(self) -> tuple[bool, bool]:
-        return self.open[-1][1:] if self.open else (False, False)
+        self.items = self._judged()
+
+    def _judged(self) -> list[tuple[str, str, bool, bool]]:
+        elements = range(1, len(self.parent))
+        for e in elements:
+            self.never[e] |= self.never[self.parent[e]]
+        words = [0 if never else n for never, n in zip(self.never, self.words)]
+        holds = [main and not part for main, part in zip(self.main, self.part)]
+        for e in reversed(elements):
+            words[self.parent[e]] += words[e]
+            holds[self.parent[e]] |= holds[e]
+        for e in elements:
+            named = self.part[e] and not holds[e] and 2 * words[e] <= words[0]
+            self.never[e] |= named or self.never[self.parent[e]]
+            self.main[e] |= self.main[self.parent[e]]
+        return [(tag, text, not self.never[own], self.main[inside]) for tag, text, own, inside in self.found]
+
+    def _last(self, tags: list[str]) -> int:
+        """Place of the innermost open element of these names, or 0."""
+        return max((self.places[t][-1] for t in tags if self.places[t]), default=0)
+
+    def _close_from(self, place: int) -> int:
+        """Close all open elements from a place on; returns the outermost of them."""
+        element = self.open[place][1]
+        for tag, _ in self.open[place:]:
+            self.places[tag].pop()
+        del self.open[place:]
+        return element
 
     def handle_starttag(self, tag, attrs):
-        never, main = self._inside()
-        own = dict(attrs)
-        named = f"{own.get('class') or ''} {own.get('id') or ''} {own.get('role') or ''}"
-        part = tag in _NEVER or tag == "header" and not main or "hidden" in own
-        part = part or tag not in ("html", "body", *_MAIN) and bool(_PART.search(named))
-        self.items.append((tag, "", not (never or part), main))
+        for starts, ended, between in _ENDED_BY:
+            if tag in starts and (place := self._last(ended)) > self._last(between):
+                self._close_from(place)
+        above, own = self.open[-1][1], dict(attrs)
+        names = [n for key in ("class", "id", "role") for n in (own.get(key) or "").split()]
+        in_main = bool(self._last(["article", "main"]))
+        part = any(_PART.fullmatch(n) or not in_main and _HEADER.fullmatch(n) for n in names)
+        element = len(self.parent)
+        self.parent.append(above)
+        self.never.append(tag in _NEVER or tag == "header" and not in_main or "hidden" in own)
+        self.part.append(part and tag not in ("html", "body"))
+        self.main.append(tag in _MAIN)
+        self.words.append(0)
+        self.found.append((tag, "", element, above))
         if tag not in _EMPTY:
-            self.open.append((tag, never or part, main or tag in _MAIN))
+            self.places[tag].append(len(self.open))
+            self.open.append((tag, element))
 
     def handle_endtag(self, tag):
-        never = self._inside()[0]
-        if any(name == tag for name, *_ in self.open):
-            while (closed := self.open.pop())[0] != tag:
-                pass
-            never = closed[1]
-        self.items.append((tag, "", not never, self._inside()[1]))
+        own = self.open[-1][1]
+        if self.places[tag]:
+            own = self._close_from(self.places[tag][-1])
+        self.found.append((tag, "", own, self.open[-1][1]))
 
     def handle_data(self, data):
-        if self.open and self.open[-1][0] in _CODE:
-            return
-        never, main = self._inside()
-        self.items.append(("", data, not never, main))
+        tag, element = self.open[-1]
+        if tag not in _CODE:
+            self.words[element] += len(data.split())
+            self.found.append(("", data, element, element))
 
 
 def tag_weights(pages: Iterator[str]) -> dict[str, float]:
@@ -91,24 +144,33 @@ def tag_weights(pages: Iterator[str]) -> dict[str, float]:
     return {t: max(0.1, math.log((outside[t] + 1) / (inside[t] + 1))) for t in inside.keys() | outside.keys()}
 
 
+def best_region(scores: list[float]) -> slice:
+    """The run of items with the greatest sum, in one scan; empty if no sum is positive."""
+    best = total = 0.0
+    start, region = 0, slice(0)
+    for i, score in enumerate(scores):
+        total += score
+        if total > best:
+            best, region = total, slice(start, i + 1)
+        if total <= 0:
+            total, start = 0.0, i + 1
+    return region
+
+
 def main_text(html: str, weights: dict[str, float], unknown: float = 0.5) -> str:
     """Text of the best region; parts in it that are never main text are left out."""
     items = _Page(html).items
     marked = any(main and usable and text.strip() for _, text, usable, main in items)
-    best = total = 0.0
-    start, region = 0, slice(0)
-    for i, (tag, text, usable, main) in enumerate(items):
+    scores = []
+    for tag, text, usable, main in items:
         if tag:
             # Tags within a line or within a marked main part don't speak against it.
-            total -= 0 if tag in _INLINE or marked and main else weights.get(tag, unknown)
+            scores.append(0 if tag in _INLINE or marked and main else -weights.get(tag, unknown))
         elif usable and (main or not marked):
-            total += len(text.split())
-        elif not main:
-            total -= len(text.split())
-        if total > best:
-            best, region = total, slice(start, i + 1)
-        if total <= 0:
-            total, start = 0.0, i + 1
+            scores.append(len(text.split()))
+        else:
+            scores.append(0 if main else -len(text.split()))
+    region = best_region(scores)
     parts = []
     for tag, text, usable, main in items[region]:
         if tag:
