@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.shared import rows_with_ids, slices, text_column
+from quotelake.llm.shared import slices, text_column, unused_name
 from quotelake.llm.words import text_bytes
 
 UNKNOWN = "und"
@@ -228,6 +228,22 @@ def train_language_model(docs: DataFrame, samples: int = 400, sample_chars: int
     return ByteLanguageModel.trained([r[2].encode() for r in rows], [r[0] for r in rows])
 
 
+def _has_letter() -> Column:
+    return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+
+
+def _named(model: ByteLanguageModel, batch: pa.RecordBatch, has_letter: str, only_learned: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Language and score of each row's text; ``has_letter`` names a column that says so."""
+    names = np.array([*model.languages, UNKNOWN], object)
+    chances = model.probabilities(text_column(batch, "text"))
+    chances = np.hstack([chances, np.full((len(chances), 1), -1.0)])
+    letters = batch.column(has_letter).to_numpy(zero_copy_only=False)
+    best = np.where(letters, chances[:, :-1].argmax(axis=1) if model.languages else -1, -1)
+    if only_learned and model.languages:
+        best[~model.letters.fit(text_column(batch, "text"), best)] = -1
+    return names[best], np.clip(chances[np.arange(len(best)), best], 0, 1)
+
+
 def languages(docs: DataFrame, model: ByteLanguageModel, only_learned: bool = False) -> DataFrame:
     """The language of each row's whole ``text``.
 
@@ -239,26 +255,28 @@ def languages(docs: DataFrame, model: ByteLanguageModel, only_learned: bool = Fa
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
-        names = np.array([*own.languages, UNKNOWN], object)
         for batch in (s for b in batches for s in slices(b, "text")):
-            chances = own.probabilities(text_column(batch, "text"))
-            chances = np.hstack([chances, np.full((len(chances), 1), -1.0)])
-            best = np.where(batch.column("has_letter").to_numpy(zero_copy_only=False), chances[:, :-1].argmax(axis=1) if own.languages else -1, -1)
-            if only_learned and own.languages:
-                best[~own.letters.fit(text_column(batch, "text"), best)] = -1
-            score = np.clip(chances[np.arange(len(best)), best], 0, 1)
-            columns = [batch.column("doc_id"), pa.array(names[best], pa.string()), pa.array(score, pa.float64())]
+            names, score = _named(shared.value, batch, "has_letter", only_learned)
+            columns = [batch.column("doc_id"), pa.array(names, pa.string()), pa.array(score, pa.float64())]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "lang_pred", "score"])
 
-    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text", has_letter).mapInArrow(predict, f"doc_id {kind}, lang_pred string, score double")
+    return docs.select("doc_id", "text", _has_letter().alias("has_letter")).mapInArrow(predict, f"doc_id {kind}, lang_pred string, score double")
 
 
-def with_known_language(docs: DataFrame, model: ByteLanguageModel) -> DataFrame:
+def with_known_language(docs: DataFrame, model: ByteLanguageModel, wanted: set[str] | None = None) -> DataFrame:
     """``docs`` without texts that have no language or one that the model has not learned.
 
-    A ``doc_id`` that several rows carry stays with all of them if one of them has a language.
+    With ``wanted``, texts in other languages go too. Each row is judged by its own text while it
+    is read, and stays with all its columns.
     """
-    return rows_with_ids(docs, languages(docs, model, only_learned=True).where(F.col("lang_pred") != UNKNOWN))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    kept = set(model.languages) if wanted is None else wanted - {UNKNOWN}
+    has_letter = unused_name(docs, "has_letter")
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (s for b in batches for s in slices(b, "text")):
+            names, _ = _named(shared.value, batch, has_letter, only_learned=True)
+            yield batch.filter(pa.array([name in kept for name in names], pa.bool_())).drop_columns([has_letter])
+
+    return docs.withColumn(has_letter, _has_letter()).mapInArrow(judge, docs.schema)

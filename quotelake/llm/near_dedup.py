@@ -18,9 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.components import components
-from quotelake.llm.shared import rows_with_ids, settle, slices, text_column
+from quotelake.llm.shared import rows_with_ids, slices, text_column
 from quotelake.llm.words import mixed, window_hashes, words_of
+from quotelake.operators.components import components
+from quotelake.operators.storage import settle
 
 _RING_A, _RING_B = np.uint32(0x85EBCA6B), np.uint32(0xC2B2AE35)
 
@@ -150,6 +151,9 @@ def _pairs_by_difference(groups: DataFrame, sets: DataFrame, percent: int) -> Da
     if p is not similar to x. So x and y must share a known number of differences, and of two
     sets that share k elements, the rarest common one is among all but the last k - 1 of each,
     ordered by how many sets have them. Differences that no other set has never count.
+
+    Sets of one root are linked already. So of the sets that share a difference, only those outside
+    its most common root are paired with the others, and copies are never paired with each other.
     """
     both, less = 100 + percent, 100 - percent
     excess = both * F.size("shingles") - less * F.col("n_own")
@@ -166,9 +170,16 @@ def _pairs_by_difference(groups: DataFrame, sets: DataFrame, percent: int) -> Da
     first = F.slice("shared", F.lit(1), F.col("n_shared") - F.col("needed") + 1)
     rows = rows.where("n_shared >= needed").withColumn("shingle", F.explode(first["shingle"]))
     rows = settle(rows.select("pivot", "shingle", "set_id", "root", "apart", "excess", "n_shared"))
-    x, y = rows.where("apart").alias("x"), rows.alias("y")
+    roots = rows.groupBy("pivot", "shingle", "root").agg(F.count(F.lit(1)).alias("n"), F.max("apart").alias("useful"))
+    roots = roots.groupBy("pivot", "shingle").agg(
+        F.max_by("root", F.struct("n", "root")).alias("common"), F.count(F.lit(1)).alias("n_roots"), F.max("useful").alias("useful")
+    )
+    roots = settle(roots.where("useful and n_roots > 1").select("pivot", "shingle", "common"))
+    rows = settle(rows.join(roots, ["pivot", "shingle"]))
+    x, y = rows.where("root <> common").alias("x"), rows.alias("y")
     enough = 2 * both * F.least("x.n_shared", "y.n_shared") >= F.col("x.excess") + F.col("y.excess")
-    met = x.join(y, ["pivot", "shingle"]).where((F.col("x.root") != F.col("y.root")) & enough)
+    apart = (F.col("x.root") != F.col("y.root")) & (F.col("x.apart") | F.col("y.apart"))
+    met = x.join(y, ["pivot", "shingle"]).where(apart & enough)
     return met.select(F.greatest("x.set_id", "y.set_id").alias("a"), F.least("x.set_id", "y.set_id").alias("b"))
 
 
@@ -250,6 +261,8 @@ def near_duplicates(
 def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with the document of the least ``doc_id`` of each component, columns unchanged.
 
-    A ``doc_id`` that several rows carry stays with all of them if one of them is kept.
+    A ``doc_id`` that several rows carry stays with all of them if one of them is kept. The ids to
+    drop are far fewer than the others, so the texts need no shuffle while Spark can broadcast them.
     """
-    return rows_with_ids(docs, near_duplicates(docs, **options).where("kept"))
+    found = near_duplicates(docs, **options).groupBy("doc_id").agg(F.max("kept").alias("kept"))
+    return rows_with_ids(docs, settle(found.where("not kept").select("doc_id")), "left_anti")

@@ -37,7 +37,8 @@ class TextEncoder:
     A byte-level tokenizer begins a new unit at every space that isn't inside a longer run of
     white space, and what it makes of a unit doesn't depend on the rest of the text. A special
     token that stands in a text is a unit too, and what surrounds it is encoded as texts of their
-    own. Units already encoded are kept by their 64-bit hash, at most ``remembered`` of them.
+    own. Units already encoded are kept with their bytes and found by hash, at most ``remembered`` of
+    them. Should two units ever share a hash, their texts are encoded without this memory.
     """
 
     def __init__(self, tokenizer_json: str, remembered: int = 2_000_000):
@@ -57,6 +58,8 @@ class TextEncoder:
         self.first = np.zeros(0, np.int64)  # where the ids of each lie in self.ids
         self.count = np.zeros(0, np.int64)
         self.ids = np.zeros(0, "<u4")
+        self.data = np.zeros(0, np.uint8)  # bytes of the known units
+        self.begins, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)  # where those of each lie
 
     def _encode(self, units: list[str], together: int = 200) -> list[np.ndarray]:
         """Ids of each unit. Plain words share calls, whose ids are cut where a space opens one."""
@@ -71,14 +74,22 @@ class TextEncoder:
             out.update(zip(call, np.split(ids, cuts), strict=True))
         return [out[i] for i in range(len(units))]
 
-    def _learn(self, hashes: np.ndarray, units: list[str]) -> None:
-        ids = self._encode(units)
+    def _learn(self, hashes: np.ndarray, units: list[bytes]) -> None:
+        ids = self._encode([u.decode() for u in units])
+        sizes = np.fromiter(map(len, units), np.int64, len(units))
+        begins = len(self.data) + np.cumsum(sizes) - sizes
+        self.data = np.concatenate([self.data, np.frombuffer(b"".join(units), np.uint8)])
         count = np.fromiter(map(len, ids), np.int64, len(ids))
         first = len(self.ids) + np.cumsum(count) - count
         self.ids = np.concatenate([self.ids, *ids])
         at = np.searchsorted(self.hashes, hashes)
         self.hashes = np.insert(self.hashes, at, hashes)
         self.first, self.count = np.insert(self.first, at, first), np.insert(self.count, at, count)
+        self.begins, self.sizes = np.insert(self.begins, at, begins), np.insert(self.sizes, at, sizes)
+
+    def _plainly(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch(texts.to_pylist(), add_special_tokens=False)]
+        return np.concatenate(ids), np.append(0, np.cumsum([len(i) for i in ids]))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and where those of each text begin."""
@@ -108,9 +119,14 @@ class TextEncoder:
             known = self.hashes[np.minimum(at, len(self.hashes) - 1)] == distinct
         if not known.all():
             new = sample[~known]
-            self._learn(distinct[~known], [data[a:b].decode() for a, b in zip(starts[new].tolist(), ends[new].tolist())])
+            self._learn(distinct[~known], [data[a:b] for a, b in zip(starts[new].tolist(), ends[new].tolist())])
             at = np.searchsorted(self.hashes, distinct)
-        count, first = self.count[at][which], self.first[at][which]
+        slot = at[which]
+        if not np.array_equal(self.sizes[slot], ends - starts) or not np.array_equal(
+            self.data[np.repeat(self.begins[slot] - starts, ends - starts) + np.arange(len(raw))], raw
+        ):
+            return self._plainly(texts)
+        count, first = self.count[slot], self.first[slot]
         after = np.cumsum(count)
         ids = self.ids[np.repeat(first - after + count, count) + np.arange(after[-1])]
         return ids, np.append(0, after)[np.searchsorted(starts, bounds)]

@@ -92,12 +92,20 @@ def train_quality_model(docs: DataFrame, grades: DataFrame, samples: int = 2000,
     chosen = grades.where("grade is not null and doc_id is not null").groupBy("grade", slot).agg(F.min("doc_id").alias("doc_id"))
     # At most ``samples`` ids of each grade: small enough to broadcast, so that no text is shuffled.
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text is not null")
-    found: Features = []
-    learned = []
-    for row in rows.select("grade", "text").toLocalIterator():
-        found += text_features(pa.array([row.text]), bits)
-        learned.append(row.grade)
-    return OrdinalModel.trained(found, np.array(learned, np.int64), bits)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (s for b in batches for s in slices(b, "text")):
+            places, shares = zip(*text_features(text_column(batch, "text"), bits))
+            columns = [batch.column("doc_id"), batch.column("grade"), pa.array(places, pa.list_(pa.int64())), pa.array(shares, pa.list_(pa.float64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "grade", "places", "shares"])
+
+    fields = rows.select("doc_id", "grade").schema
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fields)
+    features = rows.select("doc_id", "grade", "text").mapInArrow(read, f"{kinds}, places array<long>, shares array<double>")
+    # Only hashed words of the bounded sample reach the driver, in a fixed order.
+    learned = sorted(features.collect(), key=lambda r: (r.doc_id, r.grade, r.places))
+    found = [(np.array(r.places, np.int64), np.array(r.shares)) for r in learned]
+    return OrdinalModel.trained(found, np.array([r.grade for r in learned], np.int64), bits)
 
 
 def expected_grades(docs: DataFrame, model: OrdinalModel, least_grade: int, least_chance: float = 0.5) -> DataFrame:

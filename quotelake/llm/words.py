@@ -2,7 +2,8 @@
 
 A word is a run of bytes other than space and the control characters 9 to 13. Its hash is a
 polynomial of its bytes modulo 2**64 with one random value for each byte, so equal words get
-equal hashes in every task and two given words share one with a chance of about 2**-60.
+equal hashes in every task. Two given short words share one with a chance of 2**-37 at most; long
+ones, for which such polynomials can be made to agree, are hashed by XXH3.
 """
 
 from __future__ import annotations
@@ -11,7 +12,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from xxhash import xxh3_64_intdigest
 
+_LONG = 64
 _BASE = np.uint64(0x9E3779B97F4A7C13)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -54,7 +57,11 @@ def range_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_cas
     up, down = _power_tables(len(raw) + 1)
     total = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum((_FOLDED_VALUES if fold_case else _BYTE_VALUES)[raw] * up[: len(raw)], out=total[1:])
-    return mixed((total[ends] - total[starts]) * down[starts])
+    hashes = mixed((total[ends] - total[starts]) * down[starts])
+    for i in np.flatnonzero(ends - starts > _LONG).tolist():
+        word = raw[starts[i] : ends[i]].tobytes()
+        hashes[i] = xxh3_64_intdigest(word.lower() if fold_case else word)
+    return hashes
 
 
 @dataclass
