@@ -17,8 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.shared import rows_with_ids, settle, text_column
+from quotelake.llm.shared import rows_with_ids, text_column
 from quotelake.llm.words import window_hashes
+from quotelake.operators.storage import settle
 
 _SPANS = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))
 _TO_WORDS = bytes(

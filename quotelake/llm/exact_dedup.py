@@ -20,7 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.llm.shared import settle, text_column, unused_name
+from quotelake.llm.shared import text_column, unused_name
+from quotelake.operators.storage import settle
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _FILTER = "section long, quotients binary, runs binary, remainders binary, counts binary"

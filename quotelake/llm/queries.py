@@ -26,7 +26,7 @@ from quotelake.llm import (
     secrets,
     sharding,
 )
-from quotelake.llm.shared import shared_folder
+from quotelake.operators.storage import shared_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -1,37 +1,13 @@
-"""Storage of intermediate results and Arrow helpers shared by the text operators."""
+"""Arrow helpers and small joins shared by the text operators."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder the session names in ``spark.checkpoint.dir``; a local one only if unset."""
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        folder = tempfile.mkdtemp(prefix="checkpoints-")
-        spark.sparkContext.setCheckpointDir(folder)
-    return folder
-
-
-def settle(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and write it to the shared checkpoint folder.
-
-    Later reads start from the stored rows, so a lost executor repeats no earlier stage and
-    cannot see different rows, and Spark knows the table's size when it plans a join.
-    """
-    spark = df.sparkSession
-    path = f"{shared_folder(spark)}/settled/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def unused_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``df`` has it in any letter case."""
     taken = {c.lower() for c in df.columns}
