@@ -29,7 +29,7 @@ from quotelake.operators.feed_cleaning import (
     drop_zero_volume as without_zero_volume,
     next_open_as_close as with_next_open,
 )
-from quotelake.plans import bar_loads, feeds, model, views, warehouse
+from quotelake.plans import bar_loads, chart_requests as charts, feeds, model, warehouse
 from quotelake.schemas import STOCKS
 from quotelake.sources import listings as listing_sources
 from quotelake.sources import raw_files
@@ -543,21 +543,41 @@ def name_prefix_search(spark: SparkSession, root: str, prefix: str = "", start=N
 
 
 def price_view(
-    spark: SparkSession,
-    root: str,
-    ids=ALL_COMPANIES,
-    start=FIRST_DAY,
-    end=LAST_DAY,
-    candles: bool = False,
-    part: str = "series",
-) -> DataFrame | None:
-    """One part of a chart request: its ``series``, ``bands`` or ``correlation``, or None if the
-    request has no such part (see ``quotelake.plans.views``). Only that part is built."""
+    spark: SparkSession, root: str, ids=ALL_COMPANIES, start=FIRST_DAY, end=LAST_DAY, candles: bool = False, bands: bool = True
+) -> DataFrame:
+    """The whole answer to one chart request: its series with bands, or ticks and correlations.
+
+    ``part`` names what a row belongs to (see ``quotelake.plans.chart_requests``).
+    """
+    t = _tables(spark, root)
+    if ids is None:
+        asked = t("stocks").select("cid").union(t("daystocks").select("cid")).distinct()
+    else:
+        asked = spark.createDataFrame([(i,) for i in ids], "cid long")
+    day = lambda d: F.lit(d).cast("date")
+    request = asked.select(
+        F.lit("chart").alias("request"), "cid", day(start).alias("start"), day(end).alias("end"), F.lit(candles).alias("candles"), F.lit(bands).alias("bands")
+    )
+    return charts.chart_requests(t("stocks"), t("daystocks"), request)
+
+
+# Days of the charts that a whole report shows: all years, and one short range.
+LONG_SPAN, SHORT_SPAN = ("2019-01-01", "2024-12-31"), ("2024-01-01", "2024-01-05")
+
+
+def report_requests(companies: DataFrame) -> DataFrame:
+    """Charts of each company over both spans, as lines and candles, and of each market's companies."""
+    spans = F.array(*(F.struct(F.lit(a).cast("date").alias("start"), F.lit(b).cast("date").alias("end")) for a, b in (LONG_SPAN, SHORT_SPAN)))
+    each = companies.select(F.concat(F.lit("company "), F.col("id")).alias("request"), "id", F.explode(spans).alias("span"))
+    each = each.withColumn("candles", F.explode(F.array(F.lit(True), F.lit(False))))
+    markets = companies.select(F.concat(F.lit("market "), F.col("mid")).alias("request"), "id", spans[0].alias("span"), F.lit(False).alias("candles"))
+    return each.unionByName(markets).select("request", F.col("id").alias("cid"), "span.*", "candles", F.lit(True).alias("bands"))
+
+
+def chart_requests(spark: SparkSession, root: str, requests: DataFrame | None = None) -> DataFrame:
+    """The answers of many chart requests in one run; by default, those of a report on everything."""
     t = _tables(spark, root)
-    if part not in ("series", "bands", "correlation"):
-        raise ValueError(f"a chart request has no part {part!r}")
-    wanted = {"bands": part == "bands", "correlation": part == "correlation"}
-    return getattr(views.price_view(t("stocks"), t("daystocks"), ids, start, end, candles, **wanted), part)
+    return charts.chart_requests(t("stocks"), t("daystocks"), report_requests(t("companies")) if requests is None else requests)
 
 
 # ---------------------------------------------------------------------------------------------

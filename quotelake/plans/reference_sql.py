@@ -499,7 +499,14 @@ SELECT date, name, isin, ticker, open, close, high, low FROM cl
 WHERE starts_with(name, '') ORDER BY date ASC NULLS LAST
 """
 
-PRICE_VIEW_SQL = TICK_SERIES_SQL
+PRICE_VIEW_SQL = f"""
+SELECT 'chart' AS request, DATE '0001-01-01' AS start, DATE '9999-12-31' AS "end", false AS candles, part, date, cid, other, value,
+       NULL::DOUBLE AS open, NULL::DOUBLE AS high, NULL::DOUBLE AS low, NULL::DOUBLE AS close,
+       NULL::DOUBLE AS centre, NULL::DOUBLE AS upper, NULL::DOUBLE AS lower
+FROM (SELECT 'series' AS part, date, cid, NULL::BIGINT AS other, value FROM ({TICK_SERIES_SQL})
+      UNION ALL
+      SELECT 'correlation', NULL, cid_a, cid_b, corr FROM ({CORRELATION_MATRIX_SQL}))
+"""
 
 ADHOC_SQL_SQL = """
 SELECT c.name, s.cid, strftime(s.date, '%Y-%m') AS month, count(*) AS ticks, avg(s.value) AS mean_value

@@ -30,7 +30,8 @@ CASES = {
         "trailing_period", "name_prefix_search", "average_duplicate_ticks", "moving_average",
         "moving_stddev", "chronological_order", "company_directory", "bollinger_close_bars",
         "pending_snapshot_files", "late_snapshot_files", "copied_snapshot_files", "unmatched_names",
-        "extend_companies", "intraday_bars", "feed_reconciliation",
+        "extend_companies", "intraday_bars", "feed_reconciliation", "company_refresh",
+        "incremental_tick_load", "monthly_correlation", "tick_change_since_close",
     ]
 }
 
