@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from quotelake.llm.shared import settle, text_column
+from quotelake.llm.shared import text_column
 from quotelake.llm.words import mixed, text_bytes
+from quotelake.operators.storage import settle
 
 _CUTS = np.zeros(256, bool)
 _CUTS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -40,11 +41,26 @@ class Summary:
     def __init__(self, capacity: int, least: int):
         self.capacity, self.least, self.lost = capacity, least, 0
         self.keys, self.counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        self.waiting: list[tuple[np.ndarray, np.ndarray]] = []
+        self.n_waiting = 0
 
     def merge(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        both, at = np.unique(np.concatenate([self.keys, keys]), return_inverse=True)
-        total = np.zeros(len(both), np.int64)
-        np.add.at(total, at, np.concatenate([self.counts, counts]))
+        """Add the counters of another summary; they wait until they are as many as the own ones."""
+        self.waiting.append((keys, counts))
+        self.n_waiting += len(keys)
+        if self.n_waiting > max(len(self.keys), self.capacity // 4):
+            self._settle()
+
+    def _settle(self) -> None:
+        keys = np.concatenate([self.keys, *(k for k, _ in self.waiting)])
+        counts = np.concatenate([self.counts, *(c for _, c in self.waiting)])
+        self.waiting, self.n_waiting = [], 0
+        if not len(keys):
+            return
+        order = np.argsort(keys)
+        keys, counts = keys[order], counts[order]
+        begins = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        both, total = keys[begins], np.add.reduceat(counts, begins, dtype=np.int64)
         self.keys, self.counts = both, total
         if len(both) > self.capacity:
             spare = len(both) - self.capacity
@@ -57,6 +73,7 @@ class Summary:
 
     def frequent(self) -> np.ndarray:
         """Keys that may have been counted ``least`` times."""
+        self._settle()
         return self.keys[self.counts + self.lost >= self.least]
 
 
@@ -90,15 +107,15 @@ class Block:
         offsets = np.append(0, np.cumsum(ends - starts)).astype(np.int32)
         words = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(raw[solid])])
         words = pc.dictionary_encode(words)
-        self.words = words.dictionary.to_pylist()
+        self.words = words.dictionary
         word = words.indices.to_numpy().astype(np.int64)
         langs = pc.dictionary_encode(langs)
-        self.langs = langs.dictionary.to_pylist()
+        self.langs = langs.dictionary
         lang = langs.indices.to_numpy().astype(np.int64)[text]
         self.n_words = np.bincount(lang, minlength=len(self.langs))
 
-        word_hashes = np.fromiter(map(xxh64_intdigest, self.words), np.uint64, len(self.words))
-        above = np.fromiter((xxh64_intdigest(name, 1) for name in self.langs), np.uint64, len(self.langs))
+        word_hashes = np.fromiter(map(xxh64_intdigest, self.words.to_pylist()), np.uint64, len(self.words))
+        above = np.fromiter((xxh64_intdigest(name, 1) for name in self.langs.to_pylist()), np.uint64, len(self.langs))
         self.levels: list[Phrases] = []
         places, ids = np.arange(len(word)), lang
         for length in range(longest):
@@ -109,16 +126,16 @@ class Block:
             own, ids, counts = np.unique(own, return_inverse=True, return_counts=True)
             head, tail = np.divmod(own, max(len(self.words), 1))
             hashes = mixed(above[head] * _STEP + word_hashes[tail])
-            self.levels.append(Phrases(head, tail, hashes, counts))
+            self.levels.append(Phrases(head.astype(np.int32), tail.astype(np.int32), hashes, counts.astype(np.uint32)))
             above = hashes
 
-    def named(self, length: int, chosen: np.ndarray) -> tuple[list[str], list[str]]:
-        """Languages and texts of some phrases of ``length`` + 1 words."""
+    def named(self, length: int, chosen: np.ndarray) -> tuple[pa.Array, pa.Array]:
+        """Languages and texts of some phrases of ``length`` words."""
         parts = []
-        for level in reversed(self.levels[: length + 1]):
-            parts.append([self.words[i] for i in level.word[chosen].tolist()])
+        for level in reversed(self.levels[:length]):
+            parts.append(self.words.take(pa.array(level.word[chosen])))
             chosen = level.head[chosen]
-        return [self.langs[i] for i in chosen.tolist()], [b" ".join(p).decode() for p in zip(*reversed(parts))]
+        return self.langs.take(pa.array(chosen)), pc.binary_join_element_wise(*reversed(parts), b" ").cast(pa.string())
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], longest: int, block_bytes: int) -> Iterator[Block]:
@@ -161,7 +178,7 @@ def _frequent_keys(docs: DataFrame, longest: int, least: int, block_bytes: int,
             part, key = _part_and_key(np.concatenate([p.hashes for p in block.levels]), parts)
             counts = np.concatenate([p.counts for p in block.levels])
             order = np.lexsort((key, part))
-            part, key, counts = part[order], key[order], counts[order].astype(np.uint32)
+            part, key, counts = part[order], key[order], counts[order]
             own = np.unique(part)
             cuts = np.searchsorted(part, own[1:])
             split = lambda values: pa.array([v.tobytes() for v in np.split(values, cuts)] if len(own) else [], pa.binary())
@@ -181,7 +198,7 @@ def _frequent_keys(docs: DataFrame, longest: int, least: int, block_bytes: int,
                     if summary:
                         yield done()
                     part, summary = own, Summary(2 * mass // least, least)
-                summary.merge(np.frombuffer(keys, np.uint32), np.frombuffer(counts, np.uint32).astype(np.int64))
+                summary.merge(np.frombuffer(keys, np.uint32), np.frombuffer(counts, np.uint32))
         if summary:
             yield done()
 
@@ -196,6 +213,7 @@ def _frequent_keys(docs: DataFrame, longest: int, least: int, block_bytes: int,
 
 # Bits of the filter between the passes. More let fewer rare phrases through to the exact count.
 FILTER_BITS = 1 << 27
+_ROWS = 1 << 16  # rows of counts handed over at a time
 
 
 def _part_and_key(hashes: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -206,7 +224,7 @@ def _slot(keys: np.ndarray, bits: int) -> np.ndarray:
     return (keys.astype(np.uint64) * np.uint64(bits)) >> np.uint64(32)
 
 
-def phrase_counts(docs: DataFrame, longest: int, least: int, block_bytes: int = 8 << 20, mass: int = 1 << 24) -> tuple[DataFrame, DataFrame]:
+def phrase_counts(docs: DataFrame, longest: int, least: int, block_bytes: int = 4 << 20, mass: int = 1 << 23) -> tuple[DataFrame, DataFrame]:
     """Exact counts of phrases that occur ``least`` times in a language, and its number of words.
 
     Returns (``lang``, ``phrase``, ``length``, ``n``) and (``lang``, ``n_words``).
@@ -218,15 +236,17 @@ def phrase_counts(docs: DataFrame, longest: int, least: int, block_bytes: int =
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = np.frombuffer(shared.value, np.uint8)
         for block in _blocks(batches, longest, block_bytes):
-            none = pa.nulls(len(block.langs), pa.string())
-            yield pa.RecordBatch.from_arrays([pa.array(block.langs), none, pa.array([0] * len(none)), pa.array(block.n_words)], names=["lang", "phrase", "length", "n"])
-            for length, phrases in enumerate(block.levels):
+            names = ["lang", "phrase", "length", "n"]
+            n_langs = len(block.langs)
+            yield pa.RecordBatch.from_arrays([block.langs, pa.nulls(n_langs, pa.string()), pa.array([0] * n_langs, pa.int64()), pa.array(block.n_words)], names)
+            for length, phrases in enumerate(block.levels, 1):
                 part, key = _part_and_key(phrases.hashes, parts)
                 bit = part.astype(np.uint64) * np.uint64(bits) + _slot(key, bits)
-                chosen = np.flatnonzero(marks[bit >> np.uint64(3)] >> (7 - (bit & np.uint64(7))).astype(np.uint8) & 1)
-                lang, phrase = block.named(length, chosen)
-                columns = [pa.array(lang, pa.string()), pa.array(phrase, pa.string()), pa.array([length + 1] * len(lang), pa.int64()), pa.array(phrases.counts[chosen])]
-                yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "length", "n"])
+                passed = np.flatnonzero(marks[bit >> np.uint64(3)] >> (7 - (bit & np.uint64(7))).astype(np.uint8) & 1)
+                for first in range(0, len(passed), _ROWS):
+                    chosen = passed[first : first + _ROWS]
+                    columns = [*block.named(length, chosen), pa.array(np.full(len(chosen), length)), pa.array(phrases.counts[chosen].astype(np.int64))]
+                    yield pa.RecordBatch.from_arrays(columns, names)
 
     rows = docs.mapInArrow(count, "lang string, phrase string, length long, n long")
     counts = settle(rows.groupBy("lang", "phrase", "length").agg(F.sum("n").alias("n")).where(F.col("phrase").isNull() | (F.col("n") >= least)))
