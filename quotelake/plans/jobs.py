@@ -36,7 +36,7 @@ from quotelake.sources import raw_files
 from quotelake.sources import snapshots as snapshot_sources
 from quotelake.sources.markets import market_dimension as typed_markets
 from quotelake.sources.tables import TableFolder
-from quotelake.streaming import ingest
+from quotelake.streaming import ingest, live
 
 # Whole-data defaults: every company and all days that a date can be written for.
 ALL_COMPANIES = None
@@ -696,6 +696,26 @@ def streaming_tick_ingest(spark: SparkSession, root: str) -> DataFrame:
     return ingest.read_ingested(spark, f"{base}/stocks")
 
 
+def streaming_intraday_bars(spark: SparkSession, root: str, minutes: int = 30) -> DataFrame:
+    """Intraday bars kept current while snapshot files land, late ones included."""
+    base = warehouse.scratch_folder(spark, "live-bars")
+    companies = _tables(spark, root)("companies")
+    bars = live.live_bars(base, minutes)
+    to_ticks = lambda batch: model.build_stocks(feeds.clean_snapshots(batch), companies)
+    landed = ingest.snapshot_stream(spark, _landed(root, "snapshots"))
+    live.start_live_result(landed, to_ticks, bars, f"{base}/checkpoint", available_now=True).awaitTermination()
+    return bars.read(spark)
+
+
+def streaming_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Bollinger bands of every tick, kept current while ticks arrive in any order."""
+    base = warehouse.scratch_folder(spark, "live-bands")
+    bands = live.live_bands(base)
+    ticks = spark.readStream.schema(STOCKS).option("maxFilesPerTrigger", 100).parquet(_landed(root, "stocks"))
+    live.start_live_result(ticks, lambda batch: batch, bands, f"{base}/checkpoint", available_now=True).awaitTermination()
+    return bands.read(spark)
+
+
 def table_write(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Write stocks with overwrite, append it again, then check that error mode refuses."""
     stocks = _tables(spark, root)("stocks")

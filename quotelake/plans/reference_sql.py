@@ -587,6 +587,11 @@ FROM prices
 GROUP BY date_trunc('hour', prices.date) + to_minutes(minute(prices.date) // 30 * 30), cid
 """
 
+# The same bars of the ticks that the snapshots give.
+STREAMING_INTRADAY_BARS_SQL = f"""
+WITH stocks AS ({BUILD_STOCKS_SQL}), bars AS ({INTRADAY_BARS_SQL}) SELECT * FROM bars
+"""
+
 FEED_RECONCILIATION_SQL = """
 WITH s AS (
     SELECT date::DATE AS day, cid, CASE WHEN NOT isnan(value) THEN value END AS value

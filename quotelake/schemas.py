@@ -38,6 +38,10 @@ DAYSTOCKS = _struct(
     ("volume", D), ("mean", D), ("std", D),
 )
 
+# Bars rolled up from ticks, and ticks with their Bollinger bands.
+BARS = _struct(("date", T), ("cid", L), ("open", D), ("high", D), ("low", D), ("close", D), ("ticks", L))
+BANDS = _struct(("date", T), ("cid", L), ("value", D), ("sma", D), ("std", D), ("upper", D), ("lower", D))
+
 # One row per quote line of one captured snapshot file.
 SNAPSHOTS = _struct(
     ("directory", S), ("file_name", S), ("symbol", S), ("name", S), ("last", S), ("volume", D),

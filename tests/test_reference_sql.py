@@ -32,6 +32,7 @@ CASES = {
         "pending_snapshot_files", "late_snapshot_files", "copied_snapshot_files", "unmatched_names",
         "extend_companies", "intraday_bars", "feed_reconciliation", "company_refresh",
         "incremental_tick_load", "monthly_correlation", "tick_change_since_close",
+        "streaming_intraday_bars",
     ]
 }
 
