@@ -7,18 +7,15 @@ in blocks of bounded size, one pass over the documents for each block.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.shared import rows_with_ids, text_column
-from quotelake.llm.words import window_hashes
+from quotelake.llm.shared import rows_with_ids, slices, text_column
+from quotelake.llm.words import Words, text_bytes, window_hashes, words_of
 from quotelake.operators.storage import settle
 
 _SPANS = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))
@@ -32,66 +29,95 @@ def plain_words(text: bytes) -> list[bytes]:
     return text.translate(_TO_WORDS).split()
 
 
+def _plain_text(texts: pa.Array) -> tuple[bytes, Words]:
+    """All texts (no nulls) with spaces for all that cuts words, and the words in them."""
+    raw, at = text_bytes(texts)
+    data = raw.tobytes().translate(_TO_WORDS)
+    return data, words_of(pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(at), pa.py_buffer(data)))
+
+
 class WindowSet:
-    """Word windows of benchmark items, and which items hold each."""
+    """Word windows of benchmark items as sorted hashes, with the items' words to compare.
 
-    def __init__(self, items: list[tuple[int, str]], size: int):
-        self.number: dict[bytes, int] = {}
-        holders: dict[bytes, set[int]] = defaultdict(set)
-        lengths = set()
-        for item_id, text in items:
-            words = plain_words(text.encode())
-            ids = np.array([self.number.setdefault(w, len(self.number) + 1) for w in words], np.uint64)
-            length = min(size, len(ids))
-            lengths |= {length} - {0}
-            for i in range(len(ids) - length + 1 if length else 0):
-                holders[ids[i : i + length].tobytes()].add(item_id)
-        self.items = {window: sorted(ids) for window, ids in holders.items()}
-        self.hashes = {
-            n: np.unique(np.concatenate([window_hashes(np.frombuffer(w, np.uint64), n) for w in self.items if len(w) == 8 * n]))
-            for n in sorted(lengths)
-        }
+    Takes about 40 bytes for each word of the items.
+    """
 
-    def find(self, words: list[bytes]) -> tuple[np.ndarray, set[int]]:
-        """Which words lie in an occurrence of a window, and the items of those windows."""
-        ids = np.fromiter(map(self.number.get, words, repeat(0)), np.uint64, len(words))
-        hit, items = np.zeros(len(ids) + 1, np.int64), set()
-        unknown = np.append(0, np.cumsum(ids == 0))
-        for n, hashes in self.hashes.items():
-            likely = np.flatnonzero(unknown[n:] == unknown[:-n])
-            if len(likely):
-                own = window_hashes(ids, n)[likely]
-                at = np.minimum(np.searchsorted(hashes, own), len(hashes) - 1)
-                likely = likely[hashes[at] == own]
-            for i in likely.tolist():
-                if found := self.items.get(ids[i : i + n].tobytes()):
-                    items.update(found)
+    def __init__(self, items: list[tuple[int, str]], size: int):
+        own = sorted({(item_id, b" ".join(plain_words(text.encode()))) for item_id, text in items})
+        own = [(item_id, text) for item_id, text in own if text]
+        self.item_ids = [item_id for item_id, _ in own]
+        self.text = b" ".join(text for _, text in own)
+        spaces = np.flatnonzero(np.frombuffer(self.text, np.uint8) == 32)
+        self.starts = np.concatenate([[0], spaces + 1, [len(self.text) + 1]])
+        batch = pa.record_batch({"text": pa.array([text for _, text in own], pa.large_string())})
+        hashes, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for part in slices(batch, "text", 1 << 20):
+            words = words_of(part.column("text"))
+            hashes.append(words.hashes)
+            sizes.append(np.diff(words.bounds))
+        hashes, sizes = np.concatenate(hashes), np.concatenate(sizes)
+        self.ends = np.cumsum(sizes)
+        room = np.repeat(self.ends, sizes) - np.arange(len(hashes))
+        lengths = np.minimum(sizes, size)
+        self.windows = {}
+        for n in np.unique(lengths).tolist():
+            at = np.flatnonzero((np.repeat(lengths, sizes) == n) & (room >= n))
+            found = window_hashes(hashes, n)[at]
+            order = np.argsort(found)
+            # Most windows of a document are ruled out by the first bits of their hashes.
+            shift = np.uint64(64 - max(len(at) * 8 - 1, 1).bit_length())
+            likely = np.zeros(1 << (64 - int(shift)), bool)
+            likely[found >> shift] = True
+            self.windows[n] = likely, shift, found[order], at[order]
+
+    def _holders(self, window: bytes, n: int, places: np.ndarray) -> set[int]:
+        same = [p for p in places.tolist() if self.text[self.starts[p] : self.starts[p + n] - 1] == window]
+        return {self.item_ids[i] for i in np.searchsorted(self.ends, same, "right").tolist()}
+
+    def find(self, data: bytes, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, set[int]]:
+        """Which words of a text lie in an occurrence of a window, and the items of those windows.
+
+        The words are ranges of ``data``, with only spaces between them.
+        """
+        hit, items, holders = np.zeros(len(hashes) + 1, np.int64), set(), {}
+        for n, (likely, shift, known, at) in self.windows.items():
+            own = window_hashes(hashes, n)
+            maybe = np.flatnonzero(likely[own >> shift])
+            first, last = (np.searchsorted(known, own[maybe], side) for side in ("left", "right"))
+            for i, a, b in zip(maybe.tolist(), first.tolist(), last.tolist()):
+                if a == b:
+                    continue
+                window = b" ".join(data[starts[i] : ends[i + n - 1]].split())
+                if window not in holders:
+                    holders[window] = self._holders(window, n, at[a:b])
+                if holders[window]:
+                    items |= holders[window]
                     hit[i] += 1
                     hit[i + n] -= 1
         return np.cumsum(hit[:-1]) > 0, items
 
 
-def _blocks(benchmark: DataFrame, max_chars: int) -> Iterator[list[tuple[int, str]]]:
+def _blocks(benchmark: DataFrame, max_bytes: int) -> Iterator[list[tuple[int, str]]]:
     block, size = [], 0
-    rows = benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text")
-    for item_id, text in rows.toLocalIterator():
-        if block and size + len(text) > max_chars:
+    rows = benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text", F.octet_length("text"))
+    for item_id, text, length in rows.toLocalIterator():
+        if block and size + length > max_bytes:
             yield block
             block, size = [], 0
         block.append((item_id, text))
-        size += len(text)
+        size += length
     yield block
 
 
-def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_chars: int = 1 << 24) -> DataFrame:
+def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = 1 << 24) -> DataFrame:
     """Where each document repeats passages of ``benchmark`` (``item_id``, ``text``).
 
     Reads ``doc_id`` and ``text`` of ``docs``. Returns one row for each of its rows: ``doc_id``,
     ``n_words``, ``spans`` (ranges of hit words, end exclusive, ascending and apart), ``item_ids``
     (ascending, distinct) and ``clean_text``: null if nothing was hit, else the words that were
     not, joined by spaces. Null and empty texts on either side have no words and hit nothing;
-    items without an id count as item -1; repeated items are one. ``block_chars`` bounds the
-    benchmark text that is broadcast at a time.
+    items without an id count as item -1; repeated items are one. ``block_bytes`` bounds the
+    benchmark text that is broadcast at a time; an item is never cut.
     """
     spark = docs.sparkSession
     found = docs.select("doc_id", "text").withColumns(
@@ -100,7 +126,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, bloc
             "item_ids": F.array().cast("array<long>"),
         }
     )
-    blocks = _blocks(benchmark, block_chars)
+    blocks = _blocks(benchmark, block_bytes)
     block = next(blocks)
     while block is not None:
         following = next(blocks, None)
@@ -115,19 +141,20 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, bloc
 def _scanned(found: DataFrame, windows, last: bool) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = windows.value
-        for batch in batches:
-            texts = pc.cast(text_column(batch, "text"), pa.binary())
-            counts, spans, items, clean = [], [], [], []
-            for text, old_spans, old_items in zip(texts, batch.column("spans").to_pylist(), batch.column("item_ids").to_pylist()):
-                words = plain_words(text.as_py())
-                hit, ids = known.find(words)
+        for batch in (s for b in batches for s in slices(b, "text", 1 << 20)):
+            data, words = _plain_text(text_column(batch, "text"))
+            counts, spans, items, clean = np.diff(words.bounds), [], [], []
+            old = (batch.column(c).to_pylist() for c in ("spans", "item_ids"))
+            for a, b, old_spans, old_items in zip(words.bounds, words.bounds[1:], *old):
+                starts, ends = words.starts[a:b], words.ends[a:b]
+                hit, ids = known.find(data, starts, ends, words.hashes[a:b])
                 for s in old_spans:
                     hit[s["first"] : s["end"]] = True
                 edges = np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]]).astype(np.int8))).tolist()
-                counts.append(len(words))
                 spans.append([{"first": a, "end": b} for a, b in zip(edges[::2], edges[1::2])])
                 items.append(sorted(ids.union(old_items)))
-                clean.append(b" ".join(w for w, h in zip(words, hit) if not h).decode() if edges else None)
+                left = zip(starts[~hit].tolist(), ends[~hit].tolist())
+                clean.append(b" ".join(data[a:b] for a, b in left).decode() if edges else None)
             columns = {"doc_id": batch.column("doc_id"), "spans": pa.array(spans, _SPANS), "item_ids": pa.array(items, pa.list_(pa.int64()))}
             if last:
                 columns |= {"n_words": pa.array(counts, pa.int64()), "clean_text": pa.array(clean, pa.string())}

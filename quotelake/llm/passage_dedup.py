@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.llm.shared import slices, text_column
-from quotelake.llm.words import window_hashes, words_of
+from quotelake.llm.words import OTHER_BASE, window_hashes, words_of
 from quotelake.operators.storage import settle
 
 PERIOD, COVER = 13, (0, 1, 3, 9)
@@ -54,7 +54,7 @@ def _starts(anchors: list[int], n_words: int, window: int) -> np.ndarray:
 
 
 def _windows(docs: DataFrame, window: int) -> DataFrame:
-    """Hash and start of each window around the shared anchors (column ``shared``)."""
+    """Two hashes and the start of each window around the shared anchors (column ``shared``)."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (s for b in batches for s in slices(b, "text", 1 << 20)):
@@ -62,13 +62,15 @@ def _windows(docs: DataFrame, window: int) -> DataFrame:
             rows = zip(*(batch.column(c).to_pylist() for c in ("doc_id", "key", "shared")), words.bounds, words.bounds[1:])
             for doc_id, key, shared, a, b in rows:
                 starts = _starts(shared, b - a, window)
-                found = window_hashes(words.hashes[a:b], window)[starts].view(np.int64)
+                hashes = words.hashes[a:b]
+                found, other = window_hashes(hashes, window), window_hashes(hashes, window, OTHER_BASE)
+                found, other = found[starts].view(np.int64), other[starts].view(np.int64)
                 n = len(starts)
                 yield pa.RecordBatch.from_pydict(
-                    {"window": found, "doc_id": pa.array([doc_id] * n, pa.int64()), "key": np.full(n, key, np.int64), "start": starts}
+                    {"window": found, "other": other, "doc_id": pa.array([doc_id] * n, pa.int64()), "key": np.full(n, key, np.int64), "start": starts}
                 )
 
-    return docs.select("doc_id", "key", "text", "shared").mapInArrow(read, "window long, doc_id long, key long, start long")
+    return docs.select("doc_id", "key", "text", "shared").mapInArrow(read, "window long, other long, doc_id long, key long, start long")
 
 
 def without_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
@@ -90,7 +92,7 @@ def without_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     repeated = settle(anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"))
     shared = anchors.join(repeated, "anchor", "left_semi").groupBy("key").agg(F.collect_set("at").alias("shared"))
     shared = settle(shared)
-    first = _windows(docs.join(shared, "key"), window).groupBy("window").agg(F.min(F.struct("doc_id", "key", "start")).alias("first"))
+    first = _windows(docs.join(shared, "key"), window).groupBy("window", "other").agg(F.min(F.struct("doc_id", "key", "start")).alias("first"))
     first = settle(first.groupBy("first.key").agg(F.collect_list("first.start").alias("first")))
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

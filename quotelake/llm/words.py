@@ -16,6 +16,7 @@ from xxhash import xxh3_64_intdigest
 
 _LONG = 64
 _BASE = np.uint64(0x9E3779B97F4A7C13)
+OTHER_BASE = np.uint64(0xC2B2AE3D27D4EB4F)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(20240229)).integers(0, 1 << 64, 256, dtype=np.uint64)
@@ -92,12 +93,15 @@ def words_of(texts: pa.Array, fold_case: bool = False) -> Words:
     return Words(raw, starts, ends, hashes, np.searchsorted(starts, at))
 
 
-def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
-    """Hash of each run of ``size`` consecutive words, in order; empty for shorter texts."""
+def window_hashes(hashes: np.ndarray, size: int, base: np.uint64 = _BASE) -> np.ndarray:
+    """Hash of each run of ``size`` consecutive words, in order; empty for shorter texts.
+
+    Where hashes alone decide, take those of two odd bases together.
+    """
     n = len(hashes) - size + 1
     if n <= 0:
         return np.zeros(0, np.uint64)
     out = np.zeros(n, np.uint64)
     for j in range(size):
-        out = out * _BASE + hashes[j : j + n]
+        out = out * base + hashes[j : j + n]
     return mixed(out)
