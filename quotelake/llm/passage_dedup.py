@@ -54,7 +54,7 @@ def _starts(anchors: list[int], n_words: int, window: int) -> np.ndarray:
 
 
 def _windows(docs: DataFrame, window: int) -> DataFrame:
-    """Two hashes and the start of each window around the shared anchors (column ``shared``)."""
+    """A hash of 64 bits, another of 32, and the start of each window around the shared anchors (column ``shared``)."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (s for b in batches for s in slices(b, "text", 1 << 20)):
@@ -64,13 +64,13 @@ def _windows(docs: DataFrame, window: int) -> DataFrame:
                 starts = _starts(shared, b - a, window)
                 hashes = words.hashes[a:b]
                 found, other = window_hashes(hashes, window), window_hashes(hashes, window, OTHER_BASE)
-                found, other = found[starts].view(np.int64), other[starts].view(np.int64)
+                found, other = found[starts].view(np.int64), (other[starts] >> np.uint64(32)).astype(np.uint32).view(np.int32)
                 n = len(starts)
                 yield pa.RecordBatch.from_pydict(
                     {"window": found, "other": other, "doc_id": pa.array([doc_id] * n, pa.int64()), "key": np.full(n, key, np.int64), "start": starts}
                 )
 
-    return docs.select("doc_id", "key", "text", "shared").mapInArrow(read, "window long, other long, doc_id long, key long, start long")
+    return docs.select("doc_id", "key", "text", "shared").mapInArrow(read, "window long, other int, doc_id long, key long, start long")
 
 
 def without_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
