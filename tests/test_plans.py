@@ -55,6 +55,18 @@ def test_correlation_pre_aggregates_before_shuffling(spark, small):
     assert scan_side.count("Exchange hashpartitioning(date") == 2
 
 
+def test_company_pairs_are_not_shuffled(spark, small):
+    spark.conf.set("quotelake.correlation.blockCompanies", "9")
+    try:
+        matrix = jobs.correlation_matrix(spark, small)
+        plan = _plan(matrix)
+        companies = matrix.select("cid_a").distinct().count()
+        assert matrix.count() == companies**2 > 81
+    finally:
+        spark.conf.unset("quotelake.correlation.blockCompanies")
+    assert "Exchange" not in plan[: plan.index("MapInPandas")]
+
+
 def _text(v) -> str:
     # Sums of floats may differ in the last bits with the partitioning; compare 10 digits.
     if v is None:
