@@ -11,85 +11,85 @@ import sys
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.operators.correlation import BLOCK_CONF
+from quotelake.operators.correlation import BLOCK_CONF, runs
 from quotelake.operators.joins import checked_broadcast
-from quotelake.operators.sequence import sequential_ids
+from quotelake.operators.storage import settle
 
 # Ship this module's executor-side code by value, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MOMENTS = ["n", "mean_a", "mean_b", "ss_a", "ss_b", "sp"]
-_SUMS = "month date, i_a long, i_b long, n long, mean_a double, mean_b double, ss_a double, ss_b double, sp double"
-
-
-class _Pairs:
-    """Running moments of all pairs of a block of companies with another."""
-
-    def __init__(self, block: int):
-        self.n = np.zeros((block, block), np.int64)
-        self.mean_a, self.mean_b, self.ss_a, self.ss_b, self.sp = np.zeros((5, block, block))
-
-    def add(self, a: np.ndarray, x: np.ndarray, b: np.ndarray, y: np.ndarray) -> None:
-        """Prices x of companies a and y of companies b at one capture time.
-
-        Deviations are taken from the means so far, so a constant side adds exact zeros.
-        """
-        cell = np.ix_(a, b)
-        n = self.n[cell] + 1
-        from_a, from_b = x[:, None] - self.mean_a[cell], y[None, :] - self.mean_b[cell]
-        mean_a, mean_b = self.mean_a[cell] + from_a / n, self.mean_b[cell] + from_b / n
-        self.ss_a[cell] += from_a * (x[:, None] - mean_a)
-        self.ss_b[cell] += from_b * (y[None, :] - mean_b)
-        self.sp[cell] += from_a * (y[None, :] - mean_b)
-        self.n[cell], self.mean_a[cell], self.mean_b[cell] = n, mean_a, mean_b
-
-    def rows(self, month, first_a: int, first_b: int) -> pa.RecordBatch:
-        a, b = np.nonzero(self.n)
-        if first_a == first_b:
-            a, b = a[a < b], b[a < b]
-        columns = [np.full(len(a), month, "datetime64[D]"), first_a + a, first_b + b, *(getattr(self, m)[a, b] for m in MOMENTS)]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["month", "i_a", "i_b", *MOMENTS])
-
-
-def _fold(block: int):
-    """Moments of sorted prices, one capture time after the other, in bounded memory."""
-
-    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, pairs, date, times = None, None, None, []
-
-        def close_time():
-            if times:
-                i, x = (np.concatenate(c) for c in zip(*times))
-                sides = [(i // block == side) for side in group[1:]]
-                pairs.add(i[sides[0]] % block, x[sides[0]], i[sides[1]] % block, x[sides[1]])
-                times.clear()
-
-        for batch in batches:
-            columns = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("month", "block_a", "block_b", "date", "i", "value")]
-            if not batch.num_rows:
-                continue
-            changes = np.any([c[1:] != c[:-1] for c in columns[:4]], axis=0)
-            cuts = [0, *(np.flatnonzero(changes) + 1).tolist(), batch.num_rows]
-            for first, end in zip(cuts, cuts[1:]):
-                own = columns[0][first], int(columns[1][first]), int(columns[2][first])
-                if own != group or columns[3][first] != date:
-                    close_time()
-                    date = columns[3][first]
-                if own != group:
-                    if group:
-                        yield pairs.rows(group[0], group[1] * block, group[2] * block)
-                    group, pairs = own, _Pairs(block)
-                times.append((columns[4][first:end], columns[5][first:end]))
-        close_time()
-        if group:
-            yield pairs.rows(group[0], group[1] * block, group[2] * block)
-
-    return fold
+_SUMS = "month long, cid_a long, cid_b long, n long, mean_a double, mean_b double, ss_a double, ss_b double, sp double"
+
+# Prices that one task compares, and price pairs that it holds at a time.
+_TASK_ROWS = 1 << 21
+_VISITED = 1 << 20
+
+
+def _moments(pair: np.ndarray, x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
+    """``MOMENTS`` of the prices x and y of each pair, by its number.
+
+    Prices are taken relative to one of their own, so a constant side has exactly zero deviations.
+    """
+    n = np.bincount(pair)
+    means, apart = [], []
+    for v in (x, y):
+        base = np.zeros(len(n))
+        base[pair] = v
+        means.append(base + np.bincount(pair, v - base[pair]) / n)
+        apart.append(v - means[-1][pair])
+    a, b = apart
+    return [n, *means, np.bincount(pair, a * a), np.bincount(pair, b * b), np.bincount(pair, a * b)]
+
+
+def _fold(prices: pd.DataFrame) -> Iterator[list[np.ndarray]]:
+    """Companies and moments of the pairs in ``date, cid, value, own``.
+
+    With two blocks (``own``), only pairs across them count. All prices of one company are compared at
+    once, those of a few companies at a time, so every pair comes out whole.
+    """
+    prices = prices.sort_values(["date", "own", "cid"], ignore_index=True)
+    date, cid, value, own = (prices[c].to_numpy() for c in ("date", "cid", "value", "own"))
+    cids, company = np.unique(cid, return_inverse=True)
+    rows = np.arange(len(prices))
+    end = np.searchsorted(date, date, "right")
+    first = rows + 1
+    if own.min() != own.max():
+        later = np.append(0, np.cumsum(own == own.max()))
+        first = end - np.where(own == own.max(), 0, later[end] - later[np.searchsorted(date, date)])
+    order = np.argsort(company, kind="stable")
+    count = (end - first)[order]
+    after = np.cumsum(count)
+    # Cuts lie between companies.
+    cuts = np.searchsorted(company[order], company[order][np.searchsorted(after, np.arange(_VISITED, after[-1], _VISITED))])
+    for s, e in zip([0, *cuts], [*cuts, len(order)]):
+        own_count = count[s:e]
+        if not own_count.any():
+            continue
+        i = np.repeat(order[s:e], own_count)
+        j = np.arange(len(i)) + np.repeat(first[order[s:e]] - np.cumsum(own_count) + own_count, own_count)
+        pairs, number = np.unique(company[i] * len(cids) + company[j], return_inverse=True)
+        n, mean_a, mean_b, ss_a, ss_b, sp = _moments(number, value[i], value[j])
+        a, b = pairs // len(cids), pairs % len(cids)
+        turned = a > b
+        swap = lambda p, q: (np.where(turned, q, p), np.where(turned, p, q))
+        yield [*swap(cids[a], cids[b]), n, *swap(mean_a, mean_b), *swap(ss_a, ss_b), sp]
+
+
+def _month_moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    names = [c.split()[0] for c in _SUMS.split(", ")]
+    for (month, _, _), prices in runs(batches, _TASK):
+        for columns in _fold(prices):
+            yield pd.DataFrame(dict(zip(names[1:], columns))).assign(month=month)[names]
+
+
+# What a task compares: the prices of one month, or of two company blocks in it.
+_TASK = ["month", "block_a", "block_b"]
 
 
 def correlation(n: Column, ss_a: Column, ss_b: Column, sp: Column) -> Column:
@@ -105,25 +105,31 @@ def monthly_correlation(stocks: DataFrame, block: int | None = None) -> DataFram
     without a date don't count. Returns ``month`` (its first day), ``cid_a`` < ``cid_b``, ``n``,
     ``mean_a``, ``mean_b``, ``ss_a``, ``ss_b``, ``sp`` and ``corr``.
 
-    Work is split by month and by pairs of company blocks. Each of these is read in order of
-    time, so a task holds the moments of one pair of blocks and the prices of one capture time.
+    A task has the prices of a month and returns its pairs as they are stored. Only a month with very
+    many prices, or more than ``block`` companies, is divided by pairs of company blocks.
     """
-    block = block or int(stocks.sparkSession.conf.get(BLOCK_CONF, None) or 512)
+    block = block or int(stocks.sparkSession.conf.get(BLOCK_CONF, None) or 1 << 20)
     value = F.nanvl("value", F.lit(None).cast("double"))
-    priced = stocks.where(F.col("date").isNotNull() & value.isNotNull()).groupBy("date", "cid").agg(F.avg("value").alias("value"))
-    numbered = sequential_ids(stocks.select("cid").distinct(), [F.col("cid")], "i")
-    blocks = F.sequence(F.lit(0), F.lit((max(numbered.count(), 1) - 1) // block))
-    own = F.floor(F.col("i") / block).cast("int")
+    # Months since 1970.
+    month = ((F.year("date") - 1970) * 12 + F.month("date") - 1).cast("long")
+    valued = stocks.where(F.col("date").isNotNull() & value.isNotNull()).select("date", "cid", "value")
+    rows = F.count(F.lit(1))
+    sizes = valued.groupBy(month.alias("month")).agg(
+        F.greatest(F.when(rows > _TASK_ROWS, F.ceil(2 * rows / _TASK_ROWS)).otherwise(1), F.ceil(F.count_distinct("cid") / block)).alias("blocks")
+    )
+    sizes = settle(sizes)
+    tasks = sizes.agg(F.sum(F.expr("blocks * (blocks + 1) div 2"))).first()[0] or 1
+    priced = valued.groupBy("date", "cid").agg(F.avg("value").alias("value")).withColumn("month", month)
     spread = (
-        priced.join(checked_broadcast(numbered), "cid")
-        .withColumns({"month": F.trunc(F.to_date("date"), "month"), "own": own, "other": F.explode(blocks)})
-        .select("month", F.least("own", "other").alias("block_a"), F.greatest("own", "other").alias("block_b"), "date", "i", "value")
+        priced.join(checked_broadcast(sizes), "month")
+        .withColumns({"own": F.pmod(F.xxhash64("cid"), "blocks"), "other": F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))})
+        .select("month", F.least("own", "other").alias("block_a"), F.greatest("own", "other").alias("block_b"), "date", "cid", "value", "own")
     )
-    key = ["month", "block_a", "block_b"]
-    folded = spread.repartition(*key).sortWithinPartitions(*key, "date").mapInArrow(_fold(block), _SUMS)
-    named = lambda side: checked_broadcast(numbered.select(F.col("i").alias(f"i_{side}"), F.col("cid").alias(f"cid_{side}")))
-    rows = folded.join(named("a"), "i_a").join(named("b"), "i_b")
-    return rows.select("month", "cid_a", "cid_b", *MOMENTS, correlation(F.col("n"), F.col("ss_a"), F.col("ss_b"), F.col("sp")).alias("corr"))
+    # The number is given because a task makes far more rows than it reads.
+    dealt = spread.repartition(int(min(2 * tasks, 4096)), *_TASK).sortWithinPartitions(*_TASK)
+    folded = dealt.mapInPandas(_month_moments, _SUMS)
+    first_day = F.make_date(F.floor(F.col("month") / 12 + 1970).cast("int"), (F.pmod("month", F.lit(12)) + 1).cast("int"), F.lit(1))
+    return folded.withColumn("month", first_day).withColumn("corr", correlation(F.col("n"), F.col("ss_a"), F.col("ss_b"), F.col("sp")))
 
 
 def over_months(monthly: DataFrame, first: str | None = None, last: str | None = None) -> DataFrame:

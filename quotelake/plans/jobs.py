@@ -483,7 +483,7 @@ def monthly_correlation(spark: SparkSession, root: str, target: str | None = Non
     """
     path = target or warehouse.scratch_folder(spark, "monthly-correlation")
     monthly = pair_moments.monthly_correlation(_tables(spark, root)("stocks"))
-    monthly.repartition("month").write.mode("errorifexists").parquet(path)
+    monthly.write.mode("errorifexists").parquet(path)
     return spark.read.schema(monthly.schema).parquet(path)
 
 
