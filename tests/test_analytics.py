@@ -232,3 +232,17 @@ def test_pivot_wider_than_sparks_own_limit(spark):
     finally:
         spark.conf.unset("spark.sql.pivotMaxValues")
     assert [row[f"c{c}"] for c in range(5)] == [0.0, 1.0, 2.0, 3.0, 4.0]
+
+
+def test_pivot_of_many_companies_makes_wide_rows_last(spark):
+    # 3,000 made-up companies, two at each time, over many dates; one has no price at all.
+    rows = [(T0 + dt.timedelta(minutes=t), c, float(c + t) if c else None, 1.0) for t in range(1500) for c in (2 * t, (2 * t + 1) % 3000)]
+    rows += [(T0, 0, None, 1.0), (T0, 1, 3.0, 1.0)]
+    wide = price_pivot(spark.createDataFrame(rows, STOCKS), None, "0001-01-01", "9999-12-31")
+    plan = wide._jdf.queryExecution().executedPlan().toString()
+    assert "pivotfirst" not in plan.lower()
+    found = wide.toPandas().sort_values("date").set_index("date")
+    assert found.shape == (1500, 3000) and list(found)[:3] == ["c0", "c1", "c2"]
+    assert found["c0"].isna().all() and found["c1"].iloc[0] == 2.0
+    assert found.notna().sum().sum() == 2999
+    assert all(found[f"c{2 * t}"].iloc[t] == 3.0 * t for t in range(1, 1500, 97))
