@@ -12,12 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.operators.components import components
+from quotelake.operators.joins import checked_broadcast
 from quotelake.operators.storage import settle
 
 # Ship this module's executor-side code by value, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+# Texts sharing a run that one part holds at most, on average.
+_MEET = 2000
+
+
 def company_groups(companies: DataFrame) -> DataFrame:
     """Companies that share an ISIN, a name or a vendor symbol, directly or through others.
 
@@ -77,12 +82,23 @@ def name_candidates(names: DataFrame, companies: DataFrame, least: float = 0.6)
     # A tiny allowance keeps rounding from cutting a run off.
     rarest = F.slice("ranked", F.lit(1), size - F.ceil(least * size - 1e-9).cast("int") + 1)
     keyed = settle(ranked.select("folded", F.col("ranked")["run"].alias("runs"), F.explode(rarest["run"]).alias("run")))
-    x = keyed.join(asked.select("folded").distinct(), "folded", "left_semi").alias("x")
-    y = keyed.join(stored.select("folded").distinct(), "folded", "left_semi").alias("y")
+    met_at = settle(keyed.groupBy("run").agg(F.ceil(F.count(F.lit(1)) / _MEET).alias("parts")))
+    tasks = met_at.agg(F.sum(F.when(F.col("parts") > 1, F.col("parts") * F.col("parts")))).first()[0] or 1
+    # Texts that share a frequent run are divided, and each part of one side meets each of the other.
+    parted = keyed.join(checked_broadcast(met_at), "run").withColumn("own", F.pmod(F.xxhash64("folded"), "parts"))
+    others = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    meeting = ["run", "part_x", "part_y"]
+
+    def side(texts: DataFrame, own: str, other: str) -> DataFrame:
+        rows = parted.join(texts.select("folded").distinct(), "folded", "left_semi").withColumn(own, F.col("own")).withColumn(other, others)
+        rows = rows.select("folded", "runs", *meeting)
+        return rows.repartition(int(min(tasks, 4096)), *meeting) if tasks > 1 else rows
+
+    x, y = side(asked, "part_x", "part_y").alias("x"), side(stored, "part_y", "part_x").alias("y")
     size_x, size_y = F.size("x.runs"), F.size("y.runs")
     close = F.least(size_x, size_y) >= (least - 1e-9) * F.greatest(size_x, size_y)
     both = F.size(F.array_intersect("x.runs", "y.runs"))
-    met = x.join(y, "run").where(close).select(F.col("x.folded").alias("folded"), F.col("y.folded").alias("other"), (both / (size_x + size_y - both)).alias("score"))
+    met = x.join(y, meeting).where(close).select(F.col("x.folded").alias("folded"), F.col("y.folded").alias("other"), (both / (size_x + size_y - both)).alias("score"))
     alike = settle(met.where(F.col("score") >= least).distinct())
     matches = asked.join(alike, "folded").select("name", F.col("other").alias("folded"), "score")
     matches = matches.join(stored.withColumnRenamed("name", "company"), "folded").drop("folded")

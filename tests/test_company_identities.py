@@ -65,6 +65,16 @@ def test_candidates_equal_all_comparisons(spark, least):
     assert sorted(map(tuple, got.collect())) == sorted(want) != []
 
 
+def test_frequent_runs_are_divided_without_losing_candidates(spark, monkeypatch):
+    names = [f"KESTRANE {a}{b}" for a in "ABCDEFGH" for b in "ABCDEFGH"]
+    asked = spark.createDataFrame([(n.lower(),) for n in names], "name string")
+    stored = spark.createDataFrame([company(i, n) for i, n in enumerate(names)], COMPANIES)
+    found = lambda: sorted(map(tuple, identities.name_candidates(asked, stored).collect()))
+    whole = found()
+    monkeypatch.setattr(identities, "_MEET", 5)
+    assert found() == whole and len(whole) >= 64
+
+
 def test_folded_names():
     assert identities.folded_name("  Société GÉNÉRALE (S.A.)") == " societe generale s a "
     assert identities.folded_name("--") == ""
