@@ -83,9 +83,11 @@ class LiveResult:
         # Calendar months, which are few, so that only their folders are read.
         months = [r[0] for r in touched.select(F.date_format("slot", "yyyy-MM")).distinct().collect()]
         stored = read_partitioned(spark, f"{self.root}/ticks", STOCKS, extra=["load"]).where(F.col("month").isin(months))
-        rows = self.compute(self._in_slots(stored.select(*STOCKS.fieldNames()), touched))
+        # The batch's own ticks touch all their slots, so only earlier ones are matched with these.
+        new, earlier = (stored.where(which).select(*STOCKS.fieldNames()) for which in (F.col("load") == batch_id, F.col("load") != batch_id))
+        rows = self.compute(new.unionByName(self._in_slots(earlier, touched)))
         stale = touched.where("stale").select("cid", "slot")
-        partitioned_write(self._in_slots(rows, stale), own("results"))
+        partitioned_write(self._in_slots(rows, stale) if self.reach else rows, own("results"))
         stale.write.mode("overwrite").parquet(own("rebuilt"))
 
     def read(self, spark: SparkSession) -> DataFrame:
