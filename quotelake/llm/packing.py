@@ -248,7 +248,7 @@ def pack_sequences(
             rows.clear()
             return pa.RecordBatch.from_arrays(arrays, names=[c.split()[0] for c in PIECES.split(", ")])
 
-        for batch in itertools.chain.from_iterable(slices(b, "text") for b in batches):
+        for batch in itertools.chain.from_iterable(slices(b, "text", 1 << 20) for b in batches):
             encoded, bounds = encode(text_column(batch, "text"))
             data, bounds = encoded.tobytes(), (4 * bounds).tolist()
             for doc_id, a, b in zip(batch.column("doc_id").to_pylist(), bounds, bounds[1:]):
