@@ -171,6 +171,22 @@ def test_correlation_blocks_match_single_block(spark):
     assert blocked == whole
 
 
+@pytest.mark.parametrize("least_block, shuffled", [(2, False), (256, True)])
+def test_correlation_of_many_prices(spark, monkeypatch, least_block, shuffled):
+    # Many prices make smaller blocks, and only those of few companies are added up after a shuffle of pairs.
+    rows = [(T0 + dt.timedelta(minutes=i), cid, float((cid * 7 + i * (cid + 2)) % 11), 1.0) for cid in range(9) for i in range(12) if (cid + i) % 5]
+    ticks = spark.createDataFrame([*rows, (T0 + dt.timedelta(days=1), 9, 2.0, 1.0)], STOCKS)
+    answer = lambda df: {(r.cid_a, r.cid_b): (r.n, None if r.corr is None else round(r.corr, 12)) for r in df.collect()}
+    whole = answer(correlation_matrix(ticks, None, "2021-01-01", "2021-12-31"))
+    monkeypatch.setattr("quotelake.operators.correlation._TASK_ROWS", 40)
+    monkeypatch.setattr("quotelake.operators.correlation._LEAST_BLOCK", least_block, raising=False)
+    divided = correlation_matrix(ticks, None, "2021-01-01", "2021-12-31")
+    after_pairs = divided._jdf.queryExecution().executedPlan().toString().rsplit("MapInPandas", 1)[0]
+    assert ("Exchange" in after_pairs) == shuffled
+    assert len(whole) == 100 and whole[(0, 9)] == (0, None)
+    assert answer(divided) == whole
+
+
 def test_listing_order_is_isin_then_date(spark):
     from quotelake.operators.series import listing_chronological_order
 
